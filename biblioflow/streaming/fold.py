@@ -1,0 +1,47 @@
+"""Per-ISBN stock fold run inside Python workers (numpy and pandas only)."""
+
+import numpy as np
+import pandas as pd
+
+
+def fold_stock(key, batches, state):
+    """Apply one ISBN's events of a micro-batch to its state.
+
+    ``batches`` are pandas frames of ``isbn, seq, action, quantite,
+    seed_initial, seed_actuel, seed_found``; the state is ``(stock_actuel,
+    stock_initial, n_events, last_seq)``.  Rows are sorted by ``seq`` and
+    events at or before the last applied position are skipped.
+    """
+    pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="mergesort")
+    if state.exists:
+        stock, opening, n_events, last_seq = state.get
+        pdf = pdf[pdf["seq"] > last_seq]
+    else:
+        first = pdf.iloc[0]
+        found = bool(first["seed_found"]) if not pd.isna(first["seed_found"]) else False
+        stock = int(first["seed_actuel"]) if found and not pd.isna(first["seed_actuel"]) else 0
+        if found:
+            opening = None if pd.isna(first["seed_initial"]) else int(first["seed_initial"])
+        else:
+            opening = 0
+        n_events, last_seq = 0, -(2**63)
+    if len(pdf):
+        q = pdf["quantite"].to_numpy(dtype=np.int64)
+        action = pdf["action"].to_numpy(dtype=object)
+        loans = action == "pret"
+        delta = np.where(loans, -q, np.where(action == "retour", q, 0))
+        running = np.cumsum(delta)
+        floor = -running[loans].min() if loans.any() else None
+        stock = int(running[-1] + (stock if floor is None else max(stock, int(floor))))
+        n_events += len(pdf)
+        last_seq = int(pdf["seq"].iloc[-1])
+    state.update((stock, opening, n_events, last_seq))
+    yield pd.DataFrame(
+        {
+            "isbn": [key[0]],
+            "stock_initial": pd.array([opening], dtype="Int64"),
+            "stock_actuel": [stock],
+            "n_events": [n_events],
+            "last_seq": [last_seq],
+        }
+    )
