@@ -10,7 +10,8 @@ depth, so such a payload counts as unreadable.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMERIC_PREFIXES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT")
+# Type names schema_of_variant gives to JSON numbers.
+_NUMERIC_TYPES = "^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
 
 # JSON white space before the first token of a document.
 _OBJECT_START = "^[ \\t\\n\\r]*\\{"
@@ -38,21 +39,20 @@ def json_type(fv: Column) -> Column:
     return F.schema_of_variant(fv)
 
 
-def is_json_string(fv: Column) -> Column:
-    return F.coalesce(json_type(fv) == "STRING", F.lit(False))
+def is_json_string(fv: Column, t: Column | None = None) -> Column:
+    """True when the value is a JSON string (``t``: its type name, when already computed)."""
+    t = json_type(fv) if t is None else t
+    return F.coalesce(t == "STRING", F.lit(False))
 
 
-def is_json_number(fv: Column) -> Column:
-    t = json_type(fv)
-    cond = F.lit(False)
-    for prefix in _NUMERIC_PREFIXES:
-        cond = cond | t.startswith(prefix)
-    return F.coalesce(cond, F.lit(False))
+def is_json_number(fv: Column, t: Column | None = None) -> Column:
+    t = json_type(fv) if t is None else t
+    return F.coalesce(t.rlike(_NUMERIC_TYPES), F.lit(False))
 
 
-def string_or_null(fv: Column) -> Column:
+def string_or_null(fv: Column, t: Column | None = None) -> Column:
     """The value when it is a JSON string, else NULL."""
-    return F.when(is_json_string(fv), F.try_variant_get(fv, "$", "string"))
+    return F.when(is_json_string(fv, t), F.try_variant_get(fv, "$", "string"))
 
 
 def is_falsy_json(fv: Column) -> Column:
@@ -72,7 +72,7 @@ def is_falsy_json(fv: Column) -> Column:
     )
 
 
-def normalised_quantity(fv: Column) -> Column:
+def normalised_quantity(fv: Column, t: Column | None = None) -> Column:
     """Loan or return quantity as BIGINT, at least 1.
 
     A JSON number is truncated toward zero.  A JSON string counts when,
@@ -82,7 +82,8 @@ def normalised_quantity(fv: Column) -> Column:
     from biblioflow.functions.parse import strict_int
     from biblioflow.functions.text import strip_ws
 
-    as_number = F.when(is_json_number(fv), F.try_variant_get(fv, "$", "bigint"))
-    as_text = F.when(is_json_string(fv), strict_int(strip_ws(F.try_variant_get(fv, "$", "string")), "bigint"))
-    value = F.coalesce(as_number, as_text)
-    return F.when(value >= 1, value).otherwise(F.lit(1).cast("bigint"))
+    t = json_type(fv) if t is None else t
+    as_number = F.when(is_json_number(fv, t), F.try_variant_get(fv, "$", "bigint"))
+    as_text = F.when(is_json_string(fv, t), strict_int(strip_ws(F.try_variant_get(fv, "$", "string")), "bigint"))
+    one = F.lit(1).cast("bigint")
+    return F.greatest(F.coalesce(as_number, as_text, one), one)

@@ -42,10 +42,21 @@ def utc_iso_text(ts: Column) -> Column:
     ).otherwise(F.concat(base, F.lit("."), F.lpad(micros.cast("string"), 6, "0")))
 
 
-def utc_timestamp_from_text(text: Column) -> Column:
-    """Read ISO-8601 text without offset as a UTC instant, NULL if unreadable."""
+_UTC_NAMES = {"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00", "Zulu", "UCT", "Etc/UCT", "Universal"}
+
+
+def utc_timestamp_from_text(text: Column, session_time_zone: str | None = None) -> Column:
+    """Read ISO-8601 text without offset as a UTC instant, NULL if unreadable.
+
+    ``session_time_zone`` is the session's ``spark.sql.session.timeZone``;
+    when it is UTC the text casts directly, otherwise the wall time is
+    converted from UTC explicitly.
+    """
     ntz = text.try_cast("timestamp_ntz")
     has_zone = text.rlike("T.*(Z|[+-][0-9]{2}(:?[0-9]{2})?)$")
-    local_wall = F.convert_timezone(F.lit("UTC"), F.current_timezone(), ntz)
-    return F.when(~has_zone, local_wall.cast("timestamp"))
+    if session_time_zone in _UTC_NAMES:
+        instant = ntz.cast("timestamp")
+    else:
+        instant = F.convert_timezone(F.lit("UTC"), F.current_timezone(), ntz).cast("timestamp")
+    return F.when(~has_zone, instant)
 

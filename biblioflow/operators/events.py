@@ -14,6 +14,7 @@ from biblioflow.functions import (
     field,
     is_falsy_json,
     is_json_string,
+    json_type,
     normalised_quantity,
     parse_object,
     string_or_null,
@@ -31,6 +32,17 @@ def _with_payload(messages: DataFrame, column: str) -> DataFrame:
     return messages.withColumn("_v", parse_object(F.col(column)))
 
 
+def _session_zone(df: DataFrame) -> str | None:
+    return df.sparkSession.conf.get("spark.sql.session.timeZone", None)
+
+
+def _fields(df: DataFrame, names) -> DataFrame:
+    """Add ``_<name>`` (the field's VARIANT) and ``_<name>_t`` (its JSON type) once per row."""
+    v = F.col("_v")
+    df = df.select("*", *[field(v, n).alias(f"_{n}") for n in names])
+    return df.select("*", *[json_type(F.col(f"_{n}")).alias(f"_{n}_t") for n in names])
+
+
 def decode_events(messages: DataFrame, payload: str = "payload") -> DataFrame:
     """Usable messages as typed events.
 
@@ -38,23 +50,23 @@ def decode_events(messages: DataFrame, payload: str = "payload") -> DataFrame:
     repeated keys and its ``isbn`` is a JSON string (empty or padded
     strings included).  Output: ``seq, isbn, action, login, quantite,
     timestamp, logged_at``; action and login are NULL unless JSON strings,
-    the timestamp is the payload's ISO text read as UTC.
+    the timestamp is the payload's ISO text read as UTC.  The payload is
+    parsed once and each field's type is computed once per row.
     """
-    v = F.col("_v")
-    isbn = field(v, "isbn")
-    ts_text = string_or_null(field(v, "timestamp"))
-    return (
-        _with_payload(messages, payload)
-        .where(v.isNotNull() & is_json_string(isbn))
-        .select(
-            F.col("seq"),
-            string_or_null(isbn).alias("isbn"),
-            string_or_null(field(v, "action")).alias("action"),
-            string_or_null(field(v, "login")).alias("login"),
-            normalised_quantity(field(v, "quantite")).alias("quantite"),
-            utc_timestamp_from_text(ts_text).alias("timestamp"),
-            F.col("logged_at"),
-        )
+    parsed = _with_payload(messages.select("seq", payload, "logged_at"), payload)
+    typed = _fields(parsed.where(F.col("_v").isNotNull()), ["isbn", "action", "login", "quantite", "timestamp"])
+
+    def text(n):
+        return string_or_null(F.col(f"_{n}"), F.col(f"_{n}_t"))
+
+    return typed.where(F.col("_isbn_t") == "STRING").select(
+        F.col("seq"),
+        text("isbn").alias("isbn"),
+        text("action").alias("action"),
+        text("login").alias("login"),
+        normalised_quantity(F.col("_quantite"), F.col("_quantite_t")).alias("quantite"),
+        utc_timestamp_from_text(text("timestamp"), _session_zone(messages)).alias("timestamp"),
+        F.col("logged_at"),
     )
 
 
@@ -80,10 +92,16 @@ def rejected_events(messages: DataFrame, payload: str = "payload") -> DataFrame:
     Unknown-action events are reported here and still reach the stock
     fold; malformed and bad-ISBN ones never do.
     """
-    return (
-        _with_payload(messages, payload)
-        .select(F.col("seq"), F.col(payload).alias("value"), rejection_reason(F.col("_v")).alias("reason"))
-        .where(F.col("reason").isNotNull())
+    parsed = _with_payload(messages.select("seq", payload), payload)
+    typed = _fields(parsed, ["isbn", "action"])
+    action = string_or_null(F.col("_action"), F.col("_action_t"))
+    reason = (
+        F.when(F.col("_v").isNull(), F.lit("malformed"))
+        .when(F.coalesce(F.col("_isbn_t") != "STRING", F.lit(True)), F.lit("bad_isbn"))
+        .when(action.isNull() | ~action.isin(*ACTIONS), F.lit("unknown_action"))
+    )
+    return typed.select(F.col("seq"), F.col(payload).alias("value"), reason.alias("reason")).where(
+        F.col("reason").isNotNull()
     )
 
 

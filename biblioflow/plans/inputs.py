@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from biblioflow.operators.catalogue import books_with_stock, clean_catalogue, consolidate_catalogue
 from biblioflow.operators.events import decode_events
 from biblioflow.sources.stock_json import snapshot_entries, snapshot_rows
-from biblioflow.sources.tables import read_table
+from biblioflow.sources.tables import read_table, spread_thin
 
 
 def holdings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +38,11 @@ def books(spark: SparkSession, data_dir: str) -> DataFrame:
     return books_with_stock(consolidate_catalogue(catalogue(spark, data_dir)), snapshot(spark, data_dir))
 
 
+def lending_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged messages, spread over all cores when stored in few files (JSON decoding is row-heavy)."""
+    return spread_thin(read_table(spark, data_dir, "lending_events"))
+
+
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable decoded lending events."""
-    return decode_events(read_table(spark, data_dir, "lending_events"))
+    return decode_events(lending_log(spark, data_dir))

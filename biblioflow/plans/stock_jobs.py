@@ -37,7 +37,7 @@ def decode_lending_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged events that are unusable or carry an unknown action."""
-    return event_ops.rejected_events(read_table(spark, data_dir, "lending_events"))
+    return event_ops.rejected_events(inputs.lending_log(spark, data_dir))
 
 
 def stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def stock_replay_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the log in two daily-style runs: the first half onto the snapshot, stored,
     then the second half onto the stored result."""
     root = job_dir(spark, data_dir, "stock_replay_incremental")
-    log = read_table(spark, data_dir, "lending_events")
+    log = inputs.lending_log(spark, data_dir)
     cut = median_seq(log)
     decoded = event_ops.decode_events(log)
     first = f"{root}/run1_closing_stock"

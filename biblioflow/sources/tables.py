@@ -16,6 +16,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_thin(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer partitions than that.
+
+    A table stored as one large file (one row group) is read by one task;
+    row-heavy work after it (JSON decoding) then runs on one core.  A scan
+    that already has enough partitions, as any large table does, is left
+    as it is, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def stream_glob(path: str) -> str:
     """A path a file stream source accepts.
 
@@ -32,10 +46,20 @@ def stream_glob(path: str) -> str:
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of table ``name`` from its earliest file, schema taken from the stored files."""
+    """Streaming read of table ``name`` from its earliest file, schema taken from the stored files.
+
+    When the stored table scans into fewer partitions than there are
+    cores (one large file), each micro-batch is spread round-robin over
+    all cores before any row-heavy work; a table of many files is read as
+    it is.
+    """
     path = table_path(data_dir, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    batch = spark.read.parquet(path)
+    reader = spark.readStream.schema(batch.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_glob(path))
+    stream = reader.parquet(stream_glob(path))
+    cores = spark.sparkContext.defaultParallelism
+    if batch.rdd.getNumPartitions() < cores:
+        stream = stream.repartition(cores)
+    return stream

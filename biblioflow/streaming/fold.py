@@ -3,45 +3,43 @@
 import numpy as np
 import pandas as pd
 
+_OUT_COLUMNS = ["isbn", "stock_initial", "stock_actuel", "n_events", "last_seq"]
+
 
 def fold_stock(key, batches, state):
     """Apply one ISBN's events of a micro-batch to its state.
 
     ``batches`` are pandas frames of ``isbn, seq, action, quantite,
     seed_initial, seed_actuel, seed_found``; the state is ``(stock_actuel,
-    stock_initial, n_events, last_seq)``.  Rows are sorted by ``seq`` and
-    events at or before the last applied position are skipped.
+    stock_initial, n_events, last_seq)``.  Rows are applied in ``seq``
+    order on top of the state; nothing is dropped.  Spark restores the
+    state of the last committed micro-batch before a retried one, so a
+    retry never applies an event twice.
     """
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="mergesort")
+    frames = list(batches)
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    seq = pdf["seq"].to_numpy(dtype=np.int64)
+    order = np.argsort(seq, kind="stable")
     if state.exists:
         stock, opening, n_events, last_seq = state.get
-        pdf = pdf[pdf["seq"] > last_seq]
     else:
-        first = pdf.iloc[0]
-        found = bool(first["seed_found"]) if not pd.isna(first["seed_found"]) else False
-        stock = int(first["seed_actuel"]) if found and not pd.isna(first["seed_actuel"]) else 0
-        if found:
-            opening = None if pd.isna(first["seed_initial"]) else int(first["seed_initial"])
-        else:
-            opening = 0
-        n_events, last_seq = 0, -(2**63)
-    if len(pdf):
-        q = pdf["quantite"].to_numpy(dtype=np.int64)
-        action = pdf["action"].to_numpy(dtype=object)
-        loans = action == "pret"
-        delta = np.where(loans, -q, np.where(action == "retour", q, 0))
-        running = np.cumsum(delta)
-        floor = -running[loans].min() if loans.any() else None
-        stock = int(running[-1] + (stock if floor is None else max(stock, int(floor))))
-        n_events += len(pdf)
-        last_seq = int(pdf["seq"].iloc[-1])
+        found = pdf["seed_found"].iat[0]
+        found = bool(found) if found is not None and found == found else False
+        seed_actuel = pdf["seed_actuel"].iat[0]
+        seed_initial = pdf["seed_initial"].iat[0]
+        stock = int(seed_actuel) if found and not pd.isna(seed_actuel) else 0
+        opening = (None if pd.isna(seed_initial) else int(seed_initial)) if found else 0
+        n_events, last_seq = 0, int(seq.min())
+    q = pdf["quantite"].to_numpy(dtype=np.int64)[order]
+    action = pdf["action"].to_numpy(dtype=object)[order]
+    loans = action == "pret"
+    delta = np.where(loans, -q, np.where(action == "retour", q, 0))
+    running = np.cumsum(delta)
+    if loans.any():
+        stock = int(running[-1] + max(stock, int(-running[loans].min())))
+    else:
+        stock = int(running[-1] + stock)
+    n_events += len(seq)
+    last_seq = max(int(last_seq), int(seq[order[-1]]))
     state.update((stock, opening, n_events, last_seq))
-    yield pd.DataFrame(
-        {
-            "isbn": [key[0]],
-            "stock_initial": pd.array([opening], dtype="Int64"),
-            "stock_actuel": [stock],
-            "n_events": [n_events],
-            "last_seq": [last_seq],
-        }
-    )
+    yield pd.DataFrame([[key[0], opening, stock, n_events, last_seq]], columns=_OUT_COLUMNS)

@@ -11,8 +11,10 @@ seeded from a saved snapshot that it never modifies:
 * inside a micro-batch a key's rows are sorted by ``seq`` and folded with
   the closed form of the stock rule (cumulative sums, no Python loop);
   across micro-batches the topic delivers one ISBN's messages in log
-  order, and a message at or before the last applied position is skipped,
-  so a replayed batch changes nothing;
+  order (a keyed topic partition does), and a message arriving late is
+  applied when it arrives, never dropped;
+* the checkpoint commits offsets and state together, so a restart neither
+  skips nor re-applies a message;
 * every micro-batch's changed rows are written to ``changes/batch_id=N``;
   the current stock is the latest change per ISBN merged with the seed.
 """
