@@ -40,14 +40,28 @@ def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_ops.rejected_events(inputs.lending_log(spark, data_dir))
 
 
+def stored_events(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """Decode the log once into a compact stored table (``isbn, seq, action, quantite``).
+
+    The ledger reads its events twice (per-event rows and per-chunk
+    summaries); reading a stored table avoids parsing every JSON payload
+    twice.
+    """
+    path = job_dir(spark, data_dir, job) + "/decoded_events"
+    inputs.events(spark, data_dir).select("isbn", "seq", "action", "quantite").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock of each ISBN after every logged event."""
-    return stock_ops.stock_ledger(inputs.events(spark, data_dir), inputs.snapshot(spark, data_dir))
+    events = stored_events(spark, data_dir, "stock_ledger")
+    return stock_ops.stock_ledger(events, inputs.snapshot(spark, data_dir))
 
 
 def floor_hit_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans that asked for more copies than the stock held."""
-    detail = stock_ops.stock_ledger_detail(inputs.events(spark, data_dir), inputs.snapshot(spark, data_dir))
+    events = stored_events(spark, data_dir, "floor_hit_loans")
+    detail = stock_ops.stock_ledger_detail(events, inputs.snapshot(spark, data_dir))
     return stock_ops.floor_hit_loans(detail)
 
 

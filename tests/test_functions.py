@@ -64,3 +64,18 @@ def test_utc_iso_text_drops_a_zero_fraction(spark):
     )
     got = [r[0] for r in df.select(utc_iso_text(F.col("ts"))).collect()]
     assert got == ["2026-01-05T10:00:00", "2026-01-05T10:00:00.000005"]
+
+
+def test_payload_time_is_read_as_utc_in_any_session_zone(spark):
+    from biblioflow.functions import utc_timestamp_from_text
+
+    texts = ["2026-01-05T00:05:00", "2026-01-05T23:59:59.123456", "not a time", "2026-01-05T00:05:00+02:00", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    expected = [1767571500000000, 1767657599123456, None, None, None]
+    for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            got = [r[0] for r in df.select(F.unix_micros(utc_timestamp_from_text(F.col("t"), zone))).collect()]
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        assert got == expected, zone
