@@ -48,24 +48,37 @@ def loan_return_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_batches(spark, f"{root}/decisions", DECISION_SCHEMA_REQUESTS).drop("batch_id")
 
 
-def _consume_log(spark: SparkSession, data_dir: str, job: str) -> str:
+def store_seed(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Store the saved snapshot (one entry per ISBN) once for a consumer run.
+
+    Every micro-batch joins its events to the seed; reading a stored table
+    avoids parsing the snapshot documents again for each batch.  The seed
+    never changes for the life of a checkpoint.
+    """
+    path = f"{root}/seed"
+    inputs.snapshot(spark, data_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _consume_log(spark: SparkSession, data_dir: str, job: str) -> tuple[str, DataFrame]:
     root = run_dir(spark, job)
-    stock_consumer.consume(read_table_stream(spark, data_dir, "lending_events"), inputs.snapshot(spark, data_dir), root)
-    return root
+    seed = store_seed(spark, data_dir, root)
+    stock_consumer.consume(read_table_stream(spark, data_dir, "lending_events"), broadcast_if_small(seed), root)
+    return root, seed
 
 
 def stock_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming stock of the ISBNs touched by events, with the number of events applied."""
-    root = _consume_log(spark, data_dir, "stock_updates_stream")
+    root, _ = _consume_log(spark, data_dir, "stock_updates_stream")
     latest = stock_consumer.latest_changes(spark, stock_consumer.ConsumerPaths(root).changes)
     return latest.select("isbn", "stock_initial", "stock_actuel", "n_events")
 
 
 def stock_stream_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the consumer over the whole topic and return the current stock."""
-    root = _consume_log(spark, data_dir, "stock_stream_consumer")
+    root, seed = _consume_log(spark, data_dir, "stock_stream_consumer")
     paths = stock_consumer.ConsumerPaths(root)
-    return stock_consumer.current_stock(spark, paths.changes, inputs.snapshot(spark, data_dir))
+    return stock_consumer.current_stock(spark, paths.changes, seed)
 
 
 def compact_snapshot(spark: SparkSession, consumer_root: str, seed: DataFrame, out: str) -> DataFrame:
@@ -88,5 +101,5 @@ def compact_snapshot(spark: SparkSession, consumer_root: str, seed: DataFrame, o
 
 def stock_snapshot_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the consumer over the topic, then compact its changes into a fresh snapshot."""
-    root = _consume_log(spark, data_dir, "stock_snapshot_compaction")
-    return compact_snapshot(spark, root, inputs.snapshot(spark, data_dir), f"{root}/compacted")
+    root, seed = _consume_log(spark, data_dir, "stock_snapshot_compaction")
+    return compact_snapshot(spark, root, seed, f"{root}/compacted")
