@@ -13,7 +13,6 @@ from biblioflow.operators.paging import global_rank
 from biblioflow.operators.reconcile import reconcile_isbns
 from biblioflow.plans import inputs
 from biblioflow.sources import stock_json
-from biblioflow.sources.tables import read_table
 
 
 def read_stock_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

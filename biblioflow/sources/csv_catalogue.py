@@ -17,7 +17,7 @@ Two regimes, as the catalogue jobs need them:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from biblioflow.config import broadcast_if_small
@@ -89,8 +89,6 @@ def read_raw_catalogue(spark: SparkSession, root: str) -> DataFrame:
     data = parsed.where(F.col("line_no") > 1)
     # One row per file: lines before each file, for the file-order rank.
     per_file = data.groupBy("source_file").agg(F.count("*").alias("_n"))
-    from pyspark.sql import Window
-
     before = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
     files = per_file.select("source_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")).join(
         headers, "source_file", "left"

@@ -3,10 +3,8 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from biblioflow.operators import events
-from tests.conftest import rows
 from tests.reference import decode, post_status, reason
 
 # Made-up log payloads covering the dirty shapes of the topic.
@@ -84,6 +82,7 @@ def test_post_validation_matches_reference(spark):
 
 
 def test_admission_rules(spark):
+    # Made-up book view and requests.
     books = spark.createDataFrame(
         [("A", 1), ("B", 0), ("C", -2)], "isbn string, stock_actuel bigint"
     )

@@ -21,6 +21,7 @@ def _ledger(spark, snapshot, events, chunk_span=stock.DEFAULT_CHUNK_SPAN):
 
 @pytest.mark.parametrize("span", [1, 2, 1 << 20])
 def test_documented_edge_cases(spark, span):
+    # Made-up opening stock and events, one ISBN per rule.
     snapshot = [("A", 2, 2), ("B", 2, 2), ("C", 2, 2), ("D", 2, 2), ("N", 5, -3), ("Q", 4, 4), ("Z", None, None)]
     events = [
         ("A", 1, "pret", 5), ("A", 2, "retour", 1),
@@ -45,6 +46,7 @@ def test_documented_edge_cases(spark, span):
 
 
 def _random_log(seed, n_isbns=6, n_events=400):
+    """Made-up log and snapshot: random loans, returns and unknown actions, one very popular ISBN."""
     rnd = random.Random(seed)
     isbns = [f"I{i}" for i in range(n_isbns)]
     weights = [30] + [1] * (n_isbns - 1)  # one very popular ISBN

@@ -1,6 +1,5 @@
 """Stock jobs over the stored tables against plain-Python statements of the rules."""
 
-import json
 
 from biblioflow.plans import book_jobs, stock_jobs
 from biblioflow.sources.tables import read_table
