@@ -10,6 +10,7 @@ from biblioflow.operators import analytics, quality
 from biblioflow.operators.catalogue import clean_catalogue as clean_rows
 from biblioflow.operators.catalogue import consolidate_catalogue as consolidate_rows
 from biblioflow.plans import inputs
+from biblioflow.sources.landing import land_catalogue
 from biblioflow.sources.reports import read_csv_report, write_parquet_report, write_single_csv
 from biblioflow.sources.stock_json import shards_for, write_snapshot
 
@@ -20,13 +21,7 @@ BOOKS_PER_YEAR_SCHEMA = "annee INT, nb_livres_distincts BIGINT"
 def catalogue_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalogue lines as a table (replacing the previous copy) and list what landed per file."""
     out = job_dir(spark, data_dir, "catalogue_landing") + "/landed"
-    inputs.holdings(spark, data_dir).write.mode("overwrite").parquet(out)
-    landed = spark.read.parquet(out)
-    return landed.groupBy("source_file").agg(
-        F.count("*").alias("n_rows"),
-        F.min("row_order").alias("first_row_order"),
-        F.max("row_order").alias("last_row_order"),
-    )
+    return land_catalogue(inputs.holdings(spark, data_dir), out)
 
 
 def catalogue_verification(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,10 @@
 """Stock jobs over the stored tables against plain-Python statements of the rules."""
 
 
+import os
+
+import pytest
+
 from biblioflow.plans import book_jobs, stock_jobs
 from biblioflow.sources.tables import read_table
 from tests.conftest import rows
@@ -29,7 +33,13 @@ def _reference(spark, data_dir):
     return snapshot, events
 
 
-def test_replays_equal_the_sequential_fold(spark, sf001):
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def tables(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
+def test_replays_equal_the_sequential_fold(spark, tables):
+    sf001 = tables
     snapshot, events = _reference(spark, sf001)
     ledger, closing, hits = {}, {}, set()
     for isbn in set(snapshot) | set(events):
@@ -52,7 +62,8 @@ def test_replays_equal_the_sequential_fold(spark, sf001):
     assert rows(stock_jobs.stock_snapshot_export(spark, sf001, shards=1)) == sorted(closing.values(), key=repr)
 
 
-def test_book_view_and_lookups(spark, sf001):
+def test_book_view_and_lookups(spark, tables):
+    sf001 = tables
     snapshot, _ = _reference(spark, sf001)
     books = {r.isbn: r for r in book_jobs.books_with_stock(spark, sf001).collect()}
     for isbn, book in books.items():
@@ -69,7 +80,8 @@ def test_book_view_and_lookups(spark, sf001):
         assert a.titre == (books[isbn].titre or "Titre inconnu")
 
 
-def test_reconciliation_counts(spark, sf001):
+def test_reconciliation_counts(spark, tables):
+    sf001 = tables
     snapshot, events = _reference(spark, sf001)
     from biblioflow.plans import inputs
 
@@ -80,3 +92,24 @@ def test_reconciliation_counts(spark, sf001):
     keys = set(catalogue) | set(snapshot) | set(events)
     expected = [(k, k in catalogue, catalogue.get(k, 0), k in snapshot, len(events.get(k, []))) for k in keys]
     assert rows(stock_jobs.stock_catalogue_reconciliation(spark, sf001)) == sorted(expected, key=repr)
+
+
+def test_intake_and_admission_over_stored_tables(spark, tables):
+    from biblioflow.operators.events import admit_requests, intake
+    from biblioflow.plans import inputs
+    from tests.reference import WHITESPACE, post_status
+
+    posts = read_table(spark, tables, "event_posts")
+    got = {r.post_id: (r.status, list(r.fields)) for r in intake(posts).collect()}
+    assert got == {r.post_id: post_status(r.body) for r in posts.collect()}
+    books = {r.isbn: r.stock_actuel for r in inputs.books(spark, tables).collect() if r.isbn is not None}
+    requests = read_table(spark, tables, "loan_requests")
+    decided = {r.request_id: (r.status, r.isbn) for r in admit_requests(requests, inputs.books(spark, tables)).collect()}
+    for r in requests.collect():
+        if r.kind == "emprunter":
+            key = r.isbn
+            expected = ("unknown_isbn", None) if key not in books else (("out_of_stock", None) if books[key] <= 0 else ("accepted", key))
+        else:
+            key = r.isbn.strip(WHITESPACE) if r.isbn is not None else None
+            expected = ("accepted", key) if key and key in books else ("unknown_isbn", None)
+        assert decided[r.request_id] == expected, r
