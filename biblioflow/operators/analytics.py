@@ -69,3 +69,30 @@ def initial_stock(catalogue: DataFrame) -> DataFrame:
         .agg(F.sum(F.col("nb_exemplaires").cast("bigint")).alias("stock_initial"))
         .withColumn("stock_actuel", F.col("stock_initial"))
     )
+
+
+def most_borrowed(events: DataFrame, books: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` ISBNs with the most copies lent (``pret`` quantities summed).
+
+    Ties go to the ISBN first in code-point order.  Loans are counted per
+    ISBN with partial aggregation, so a bestseller adds one row per map
+    task; the title and author come from the book view (NULL for an ISBN
+    outside the catalogue).
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    lent = (
+        events.where(F.col("action") == "pret")
+        .groupBy("isbn")
+        .agg(F.count("*").alias("n_loans"), F.sum("quantite").alias("copies_lent"))
+    )
+    top = lent.orderBy(F.col("copies_lent").desc(), F.col("isbn").asc()).limit(k)
+    # `top` holds at most k rows, so the lookup of their titles is a k-row join.
+    named = top.join(books.select("isbn", "titre", "auteur"), "isbn", "left")
+    return named.select("isbn", "titre", "auteur", "n_loans", "copies_lent")
+
+
+def request_outcomes_per_day(decisions: DataFrame) -> DataFrame:
+    """Borrow and return decisions counted per day (UTC), kind and status."""
+    day = F.to_date(F.convert_timezone(None, F.lit("UTC"), F.col("requested_at").cast("timestamp_ntz")))
+    return decisions.groupBy(day.alias("jour"), "kind", "status").agg(F.count("*").alias("n_requests"))

@@ -176,7 +176,7 @@ def intake(posts: DataFrame, received_at: str = "received_at", body: str = "body
     )
 
 
-def admit_requests(requests: DataFrame, books: DataFrame) -> DataFrame:
+def admit_requests(requests: DataFrame, books: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Judge borrow (``emprunter``) and return (``retourner``) requests against one book view.
 
     Every request sees the same stock and nothing is reserved, so two
@@ -185,11 +185,12 @@ def admit_requests(requests: DataFrame, books: DataFrame) -> DataFrame:
     stripping surrounding white space and needs no earlier loan.  Accepted
     requests carry the event to publish: ISBN as matched, action ``pret``
     or ``retour``, login or ``user1``, quantity 1, timestamp =
-    ``requested_at``.
+    ``requested_at``.  ``keep`` names request columns to carry along.
     """
     kind = F.col("kind")
     lookup = F.when(kind == "retourner", F.nullif(strip_ws(F.col("isbn")), F.lit(""))).otherwise(F.col("isbn"))
-    reqs = requests.select("request_id", "requested_at", "kind", "login", lookup.alias("_lookup"))
+    extra = [c for c in keep if c not in ("request_id", "requested_at", "kind", "login")]
+    reqs = requests.select("request_id", "requested_at", "kind", "login", *extra, lookup.alias("_lookup"))
     view = books.select(F.col("isbn").alias("_lookup"), F.col("stock_actuel").alias("_stock"), F.lit(True).alias("_known"))
     judged = reqs.join(view, "_lookup", "left")
     known = F.coalesce(F.col("_known"), F.lit(False))
@@ -208,6 +209,7 @@ def admit_requests(requests: DataFrame, books: DataFrame) -> DataFrame:
         F.when(ok, F.coalesce(F.col("login"), F.lit("user1"))).alias("login"),
         F.when(ok, F.lit(1).cast("bigint")).alias("quantite"),
         F.when(ok, F.col("requested_at")).alias("timestamp"),
+        *[F.col(c).alias(f"request_{c}") for c in keep],
     )
 
 

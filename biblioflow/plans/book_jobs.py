@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from biblioflow.operators import analytics, paging
 from biblioflow.operators import catalogue as ops
-from biblioflow.operators import paging
+from biblioflow.operators.events import admit_requests
 from biblioflow.plans import inputs
 from biblioflow.sources.tables import read_table
 
@@ -45,3 +46,12 @@ def page_summary(spark: SparkSession, data_dir: str, size: int = READER_PAGE_SIZ
 def catalogue_pages(spark: SparkSession, data_dir: str, size: int = READER_PAGE_SIZE) -> DataFrame:
     """The browsable catalogue cut into pages of eight."""
     return paging.catalogue_pages(inputs.books(spark, data_dir), size)
+
+
+def request_outcomes_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Borrow and return requests judged against the book view, counted per day, kind and status."""
+    requests = read_table(spark, data_dir, "loan_requests")
+    decisions = admit_requests(requests, inputs.books(spark, data_dir), keep=("kind", "requested_at"))
+    return analytics.request_outcomes_per_day(
+        decisions.withColumnRenamed("request_kind", "kind").withColumnRenamed("request_requested_at", "requested_at")
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from biblioflow.config import job_dir
 from biblioflow.operators import events as event_ops
 from biblioflow.operators import stock as stock_ops
+from biblioflow.operators.analytics import most_borrowed
 from biblioflow.operators.paging import global_rank
 from biblioflow.operators.reconcile import reconcile_isbns
 from biblioflow.plans import inputs
@@ -120,3 +121,8 @@ def stock_catalogue_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
     return reconcile_isbns(
         inputs.catalogue(spark, data_dir), inputs.snapshot_table_rows(spark, data_dir), inputs.events(spark, data_dir)
     )
+
+
+def most_borrowed_books(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ten ISBNs with the most copies lent over the whole log, with title and author."""
+    return most_borrowed(inputs.events(spark, data_dir), inputs.books(spark, data_dir), k)

@@ -113,3 +113,17 @@ def test_intake_and_admission_over_stored_tables(spark, tables):
             key = r.isbn.strip(WHITESPACE) if r.isbn is not None else None
             expected = ("accepted", key) if key and key in books else ("unknown_isbn", None)
         assert decided[r.request_id] == expected, r
+
+
+def test_domain_reports(spark, tables):
+    snapshot, events = _reference(spark, tables)
+    lent = {}
+    for isbn, history in events.items():
+        loans = [q for _, action, q in history if action == "pret"]
+        if loans:
+            lent[isbn] = (len(loans), sum(loans))
+    ranked = sorted(lent.items(), key=lambda kv: (-kv[1][1], kv[0].encode("utf-8")))[:10]
+    got = [(r.isbn, r.n_loans, r.copies_lent) for r in stock_jobs.most_borrowed_books(spark, tables).collect()]
+    assert sorted(got) == sorted((isbn, n, q) for isbn, (n, q) in ranked)
+    outcomes = book_jobs.request_outcomes_per_day(spark, tables)
+    assert outcomes.agg({"n_requests": "sum"}).first()[0] == read_table(spark, tables, "loan_requests").count()
