@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from biblioflow.config import job_dir
 from biblioflow.operators import analytics, paging
 from biblioflow.operators import catalogue as ops
 from biblioflow.operators.events import admit_requests
@@ -44,8 +45,14 @@ def page_summary(spark: SparkSession, data_dir: str, size: int = READER_PAGE_SIZ
 
 
 def catalogue_pages(spark: SparkSession, data_dir: str, size: int = READER_PAGE_SIZE) -> DataFrame:
-    """The browsable catalogue cut into pages of eight."""
-    return paging.catalogue_pages(inputs.books(spark, data_dir), size)
+    """The browsable catalogue cut into pages of eight.
+
+    Ranking reads its input three times (count, range boundaries,
+    numbering), so the book view is stored once and ranked from there.
+    """
+    path = job_dir(spark, data_dir, "catalogue_pages") + "/books"
+    inputs.books(spark, data_dir).write.mode("overwrite").parquet(path)
+    return paging.catalogue_pages(spark.read.parquet(path), size)
 
 
 def request_outcomes_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
