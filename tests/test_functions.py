@@ -59,11 +59,16 @@ def test_split_words_keeps_case_and_punctuation(spark):
 
 
 def test_utc_iso_text_drops_a_zero_fraction(spark):
-    df = spark.createDataFrame(
-        [(dt.datetime(2026, 1, 5, 10, 0, 0),), (dt.datetime(2026, 1, 5, 10, 0, 0, 5),)], "ts timestamp"
+    df = spark.createDataFrame([(1767607200000000,), (1767607200000005,)], "micros bigint").select(
+        F.timestamp_micros("micros").alias("ts")
     )
-    got = [r[0] for r in df.select(utc_iso_text(F.col("ts"))).collect()]
-    assert got == ["2026-01-05T10:00:00", "2026-01-05T10:00:00.000005"]
+    for zone in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            got = [r[0] for r in df.select(utc_iso_text(F.col("ts"))).collect()]
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        assert got == ["2026-01-05T10:00:00", "2026-01-05T10:00:00.000005"], zone
 
 
 def test_payload_time_is_read_as_utc_in_any_session_zone(spark):
