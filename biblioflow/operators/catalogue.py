@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from biblioflow.functions import strict_date, strict_int, strip_to_null, strip_ws
 
+# Placeholders the reader interface shows for a missing title and author.
+UNKNOWN_TITLE = "Titre inconnu"
+UNKNOWN_AUTHOR = "Inconnu"
+
 BOOK_COLUMNS = ["isbn", "titre", "auteur", "categorie", "date_publication", "stock_initial", "stock_actuel", "first_row_order"]
 
 
@@ -92,8 +96,8 @@ def book_availability(books: DataFrame) -> DataFrame:
     """Availability as shown to readers, with placeholder title and author."""
     return books.select(
         "isbn",
-        F.coalesce(F.nullif(F.col("titre"), F.lit("")), F.lit("Titre inconnu")).alias("titre"),
-        F.coalesce(F.nullif(F.col("auteur"), F.lit("")), F.lit("Inconnu")).alias("auteur"),
+        F.coalesce(F.nullif(F.col("titre"), F.lit("")), F.lit(UNKNOWN_TITLE)).alias("titre"),
+        F.coalesce(F.nullif(F.col("auteur"), F.lit("")), F.lit(UNKNOWN_AUTHOR)).alias("auteur"),
         "stock_actuel",
         (F.col("stock_actuel") > 0).alias("disponible"),
     )

@@ -24,8 +24,14 @@ from biblioflow.functions import (
 )
 from biblioflow.functions.json import is_empty_object_text
 
+# Fields every posted event must carry, in the order failures are listed.
 REQUIRED_FIELDS = ("isbn", "action", "login")
+# Actions that change stock: a loan and a return.
 ACTIONS = ("pret", "retour")
+# Request kinds of the service: borrow and return.
+BORROW, RETURN = "emprunter", "retourner"
+# Login written on events built from requests that carry none.
+DEFAULT_LOGIN = "user1"
 
 
 def _with_payload(messages: DataFrame, column: str) -> DataFrame:
@@ -188,16 +194,16 @@ def admit_requests(requests: DataFrame, books: DataFrame, keep: tuple[str, ...]
     ``requested_at``.  ``keep`` names request columns to carry along.
     """
     kind = F.col("kind")
-    lookup = F.when(kind == "retourner", F.nullif(strip_ws(F.col("isbn")), F.lit(""))).otherwise(F.col("isbn"))
+    lookup = F.when(kind == RETURN, F.nullif(strip_ws(F.col("isbn")), F.lit(""))).otherwise(F.col("isbn"))
     extra = [c for c in keep if c not in ("request_id", "requested_at", "kind", "login")]
     reqs = requests.select("request_id", "requested_at", "kind", "login", *extra, lookup.alias("_lookup"))
     view = books.select(F.col("isbn").alias("_lookup"), F.col("stock_actuel").alias("_stock"), F.lit(True).alias("_known"))
     judged = reqs.join(view, "_lookup", "left")
     known = F.coalesce(F.col("_known"), F.lit(False))
     status = (
-        F.when(~kind.isin("emprunter", "retourner"), F.lit("unknown_kind"))
+        F.when(~kind.isin(BORROW, RETURN), F.lit("unknown_kind"))
         .when(~known, F.lit("unknown_isbn"))
-        .when((kind == "emprunter") & ~(F.coalesce(F.col("_stock"), F.lit(0)) > 0), F.lit("out_of_stock"))
+        .when((kind == BORROW) & ~(F.coalesce(F.col("_stock"), F.lit(0)) > 0), F.lit("out_of_stock"))
         .otherwise(F.lit("accepted"))
     )
     ok = status == "accepted"
@@ -205,8 +211,8 @@ def admit_requests(requests: DataFrame, books: DataFrame, keep: tuple[str, ...]
         "request_id",
         status.alias("status"),
         F.when(ok, F.col("_lookup")).alias("isbn"),
-        F.when(ok, F.when(kind == "emprunter", F.lit("pret")).otherwise(F.lit("retour"))).alias("action"),
-        F.when(ok, F.coalesce(F.col("login"), F.lit("user1"))).alias("login"),
+        F.when(ok, F.when(kind == BORROW, F.lit(ACTIONS[0])).otherwise(F.lit(ACTIONS[1]))).alias("action"),
+        F.when(ok, F.coalesce(F.col("login"), F.lit(DEFAULT_LOGIN))).alias("login"),
         F.when(ok, F.lit(1).cast("bigint")).alias("quantite"),
         F.when(ok, F.col("requested_at")).alias("timestamp"),
         *[F.col(c).alias(f"request_{c}") for c in keep],

@@ -14,6 +14,11 @@ from biblioflow.sources.landing import land_catalogue
 from biblioflow.sources.reports import read_csv_report, write_parquet_report, write_single_csv
 from biblioflow.sources.stock_json import shards_for, write_snapshot
 
+# Folder names of the nightly outputs, as the readers of these reports expect them.
+CATEGORY_REPORT = "statistiques_par_categorie"
+TOP_AUTHORS_REPORT = "top_3_auteurs"
+YEAR_REPORT = "repartition_par_annee"
+
 TOP_AUTHORS_SCHEMA = "auteur STRING, total_exemplaires BIGINT"
 BOOKS_PER_YEAR_SCHEMA = "annee INT, nb_livres_distincts BIGINT"
 
@@ -100,7 +105,7 @@ def read_top_authors(spark: SparkSession, path: str) -> DataFrame:
 
 def top_authors_api(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the saved top-authors ranking, as the reader interface asks for it."""
-    out = job_dir(spark, data_dir, "top_authors_api") + "/top_3_auteurs"
+    out = job_dir(spark, data_dir, "top_authors_api") + "/" + TOP_AUTHORS_REPORT
     _write_top_authors(inputs.catalogue(spark, data_dir), out, 3)
     return read_top_authors(spark, out)
 
@@ -118,9 +123,9 @@ def catalogue_batch_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = f"{root}/catalogue"
     clean_rows(inputs.holdings(spark, data_dir)).write.mode("overwrite").parquet(stored)
     catalogue = spark.read.parquet(stored)
-    write_parquet_report(analytics.category_stats(catalogue), f"{root}/statistiques_par_categorie")
-    _write_top_authors(catalogue, f"{root}/top_3_auteurs", 3)
-    _write_books_per_year(catalogue, f"{root}/repartition_par_annee")
+    write_parquet_report(analytics.category_stats(catalogue), f"{root}/{CATEGORY_REPORT}")
+    _write_top_authors(catalogue, f"{root}/{TOP_AUTHORS_REPORT}", 3)
+    _write_books_per_year(catalogue, f"{root}/{YEAR_REPORT}")
     opening = f"{root}/stock_initial"
     analytics.initial_stock(catalogue).write.mode("overwrite").parquet(opening)
     stock = spark.read.parquet(opening)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Name of the loan and return topic.
 TOPIC = "bibliotheque_prets_retours"
 
 
