@@ -224,3 +224,18 @@ def events_as_json(events: DataFrame) -> DataFrame:
     ts = utc_iso_text(F.col("timestamp"))
     payload = F.struct("isbn", "action", "login", "quantite", ts.alias("timestamp"))
     return events.select(F.col("isbn").alias("key"), F.to_json(payload).alias("value"), "*")
+
+
+def late_events(events: DataFrame, min_delay_seconds: int = 3600) -> DataFrame:
+    """Decoded events whose intake time is at least ``min_delay_seconds`` before the broker stored them.
+
+    Such events were held back somewhere between intake and the topic;
+    the stock fold applies them in log order regardless, so this report
+    is for auditing the path.  Each row is judged on its own (no ordering
+    of the whole log).  Output: ``seq, isbn, action, timestamp,
+    logged_at, delay_seconds``.
+    """
+    delay = F.unix_micros(F.col("logged_at")) - F.unix_micros(F.col("timestamp"))
+    return events.select(
+        "seq", "isbn", "action", "timestamp", "logged_at", F.floor(delay / F.lit(1_000_000)).cast("bigint").alias("delay_seconds")
+    ).where(F.col("delay_seconds") >= min_delay_seconds)

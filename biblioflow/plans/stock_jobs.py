@@ -126,3 +126,8 @@ def stock_catalogue_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
 def most_borrowed_books(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten ISBNs with the most copies lent over the whole log, with title and author."""
     return most_borrowed(inputs.events(spark, data_dir), inputs.books(spark, data_dir), k)
+
+
+def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable logged events whose intake time is an hour or more before the broker stored them."""
+    return event_ops.late_events(inputs.events(spark, data_dir))

@@ -127,3 +127,19 @@ def test_domain_reports(spark, tables):
     assert sorted(got) == sorted((isbn, n, q) for isbn, (n, q) in ranked)
     outcomes = book_jobs.request_outcomes_per_day(spark, tables)
     assert outcomes.agg({"n_requests": "sum"}).first()[0] == read_table(spark, tables, "loan_requests").count()
+
+
+def test_late_event_report(spark, tables):
+    import math
+
+    log = read_table(spark, tables, "lending_events").collect()
+    expected = set()
+    for r in log:
+        d = decode(r.payload)
+        if d is None or d[4] is None:
+            continue
+        delay = (r.logged_at.replace(tzinfo=None) - d[4].replace(tzinfo=None)).total_seconds()
+        if math.floor(delay) >= 3600:
+            expected.add(r.seq)
+    got = {r.seq for r in stock_jobs.late_event_report(spark, tables).collect()}
+    assert got == expected and got
