@@ -38,6 +38,16 @@ def _with_payload(messages: DataFrame, column: str) -> DataFrame:
     return messages.withColumn("_v", parse_object(F.col(column)))
 
 
+def _keep_when(condition: Column, row: Column) -> Column:
+    """Generator emitting ``row`` (a struct) when ``condition`` holds, nothing otherwise.
+
+    A plain filter on a value derived from the parsed payload would be
+    pushed below the projection and parse every payload twice; emitting
+    through a generator keeps one parse per message.
+    """
+    return F.inline(F.when(condition, F.array(row)))
+
+
 def _session_zone(df: DataFrame) -> str | None:
     return df.sparkSession.conf.get("spark.sql.session.timeZone", None)
 
@@ -60,12 +70,12 @@ def decode_events(messages: DataFrame, payload: str = "payload") -> DataFrame:
     parsed once and each field's type is computed once per row.
     """
     parsed = _with_payload(messages.select("seq", payload, "logged_at"), payload)
-    typed = _fields(parsed.where(F.col("_v").isNotNull()), ["isbn", "action", "login", "quantite", "timestamp"])
+    typed = _fields(parsed, ["isbn", "action", "login", "quantite", "timestamp"])
 
     def text(n):
         return string_or_null(F.col(f"_{n}"), F.col(f"_{n}_t"))
 
-    return typed.where(F.col("_isbn_t") == "STRING").select(
+    event = F.struct(
         F.col("seq"),
         text("isbn").alias("isbn"),
         text("action").alias("action"),
@@ -74,6 +84,7 @@ def decode_events(messages: DataFrame, payload: str = "payload") -> DataFrame:
         utc_timestamp_from_text(text("timestamp"), _session_zone(messages)).alias("timestamp"),
         F.col("logged_at"),
     )
+    return typed.select(_keep_when(F.coalesce(F.col("_isbn_t") == "STRING", F.lit(False)), event))
 
 
 def rejection_reason(v: Column) -> Column:
@@ -106,8 +117,9 @@ def rejected_events(messages: DataFrame, payload: str = "payload") -> DataFrame:
         .when(F.coalesce(F.col("_isbn_t") != "STRING", F.lit(True)), F.lit("bad_isbn"))
         .when(action.isNull() | ~action.isin(*ACTIONS), F.lit("unknown_action"))
     )
-    return typed.select(F.col("seq"), F.col(payload).alias("value"), reason.alias("reason")).where(
-        F.col("reason").isNotNull()
+    judged = typed.select(F.col("seq"), F.col(payload).alias("value"), reason.alias("reason"))
+    return judged.select(
+        _keep_when(F.col("reason").isNotNull(), F.struct("seq", "value", "reason"))
     )
 
 

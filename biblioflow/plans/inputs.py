@@ -20,7 +20,8 @@ def catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "stock_shards").select("path", "body")
+    """Saved snapshot documents (``path, body``), spread over all cores when stored in few files."""
+    return spread_thin(read_table(spark, data_dir, "stock_shards").select("path", "body"))
 
 
 def snapshot_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,9 @@ def snapshot_rows(documents: DataFrame) -> DataFrame:
     null or not a JSON integer gives NULL; extra fields are ignored.
     """
     parsed = documents.select("path", parse_object(F.col("body")).alias("_doc"))
-    entries = parsed.where(F.col("_doc").isNotNull()).select(
+    # Exploding a NULL map yields no rows, so unreadable documents drop out
+    # without a filter (a filter would be pushed down and parse each body twice).
+    entries = parsed.select(
         "path",
         F.explode(F.try_variant_get(F.col("_doc"), "$", "map<string,variant>")).alias("isbn", "_entry"),
     )
