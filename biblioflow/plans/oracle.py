@@ -20,7 +20,7 @@ def _read(name: str) -> str:
 def statement(name: str) -> str:
     """The runnable SQL of job ``name``."""
     body = _read(name)
-    if name != "clean_catalogue" and "catalogue" in body.replace("clean_catalogue", "") and "FROM catalogue" in body:
+    if "FROM catalogue" in body:
         return f"WITH catalogue AS (\n{_read('clean_catalogue')}\n)\nSELECT * FROM (\n{body}\n)"
     return body
 

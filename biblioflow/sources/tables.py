@@ -26,10 +26,16 @@ def spread_thin(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return _spread(df, cores)
     return df
 
 
+def _spread(df: DataFrame, n: int) -> DataFrame:
+    """Hash-partition on every column: as even as round-robin here, and
+    deterministic on retry without the sort round-robin needs."""
+    return df.repartition(n, *df.columns)
+
+
 def stream_glob(path: str) -> str:
     """A path a file stream source accepts.
 
@@ -61,5 +67,5 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_p
     stream = reader.parquet(stream_glob(path))
     cores = spark.sparkContext.defaultParallelism
     if batch.rdd.getNumPartitions() < cores:
-        stream = stream.repartition(cores)
+        stream = _spread(stream, cores)
     return stream
