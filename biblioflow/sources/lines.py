@@ -11,6 +11,7 @@ split) are joined back.
 from __future__ import annotations
 
 import os
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,12 +19,21 @@ from pyspark.sql import functions as F
 from biblioflow.config import broadcast_if_small
 
 
+def decoded_path(file_path: Column) -> Column:
+    """A file URI as a plain path string (``%20`` back to a space; a literal ``+`` kept)."""
+    return F.url_decode(F.regexp_replace(file_path, "\\+", "%2B"))
+
+
 def relative_path(file_path: Column, root: str) -> Column:
-    """``file_path`` (a URI) relative to the folder ``root``."""
-    local = root[len("file:"):] if root.startswith("file:") else root
+    """``file_path`` (a URI, as in ``_metadata.file_path``) relative to the folder ``root``."""
+    if "://" in root:
+        local = urlparse(root).path
+    else:
+        local = root[len("file:"):] if root.startswith("file:") else root
     marker = os.path.normpath(local).rstrip("/") + "/"
-    pos = F.instr(file_path, marker)
-    return F.when(pos > 0, F.substr(file_path, pos + F.lit(len(marker)))).otherwise(file_path)
+    path = decoded_path(file_path)
+    pos = F.instr(path, marker)
+    return F.when(pos > 0, F.substr(path, pos + F.lit(len(marker)))).otherwise(path)
 
 
 def read_lines(spark: SparkSession, root: str, pattern: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biblioflow.functions import field, json_type, parse_object
+from biblioflow.sources.lines import decoded_path
 
 SNAPSHOT_COLUMNS = ["isbn", "stock_initial", "stock_actuel"]
 
@@ -58,7 +59,7 @@ def snapshot_entries(rows: DataFrame) -> DataFrame:
 def read_snapshot_files(spark: SparkSession, path: str) -> DataFrame:
     """Read snapshot documents written as files: one row per file, ``path, body``."""
     return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")
+        decoded_path(F.col("_metadata.file_path")).alias("path"), F.col("value").alias("body")
     )
 
 

@@ -62,3 +62,13 @@ def test_line_numbers_survive_file_splits(spark, scratch):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     expected = [("d/big.txt", i + 1, v) for i, v in enumerate(lines)] + [("small.txt", 1, "a"), ("small.txt", 2, ""), ("small.txt", 3, "b")]
     assert got == sorted(expected, key=repr)
+
+
+def test_file_names_with_spaces_and_signs_come_back_as_written(spark, scratch):
+    root = os.path.join(scratch, "named")
+    names = ["sous dossier/été 1.txt", "x%41.txt", "a+b.txt"]
+    for name in names:
+        os.makedirs(os.path.dirname(os.path.join(root, name)), exist_ok=True)
+        with open(os.path.join(root, name), "w", encoding="utf-8") as fh:
+            fh.write("ligne\n")
+    assert sorted(r.file_name for r in read_lines(spark, root).collect()) == sorted(names)
