@@ -43,3 +43,14 @@ def test_first_row_wins_whatever_the_partitioning(spark, sf001):
     a = consolidate_catalogue(clean_catalogue(raw.repartition(1)))
     b = consolidate_catalogue(clean_catalogue(raw.repartition(7, F.rand(3))))
     assert rows(a) == rows(b)
+
+
+def test_command_line_runner_stores_a_job_result(spark, sf001, scratch):
+    import os
+
+    from biblioflow.__main__ import JOBS, main
+
+    assert "stock_batch_replay" in JOBS and "store_seed" not in JOBS
+    out = os.path.join(scratch, "closing")
+    main(["author_totals", sf001, "--output", out])
+    assert rows(spark.read.parquet(out)) == rows(catalogue_jobs.author_totals(spark, sf001))
