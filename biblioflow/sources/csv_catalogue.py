@@ -20,9 +20,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from biblioflow.config import broadcast_if_small
+from biblioflow.config import BROADCAST_MAX_ROWS
 from biblioflow.functions import strict_date, strict_int
-from biblioflow.sources.lines import read_lines
+from biblioflow.sources.lines import read_lines, split_bound
 
 CATALOGUE_COLUMNS = ["isbn", "titre", "auteur", "categorie", "date_publication", "nb_exemplaires", "bibliotheque"]
 
@@ -93,7 +93,10 @@ def read_raw_catalogue(spark: SparkSession, root: str) -> DataFrame:
     files = per_file.select("source_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")).join(
         headers, "source_file", "left"
     )
-    bound = data.join(broadcast_if_small(files), "source_file")
+    # One row per file, and files never outnumber file splits.
+    if split_bound(spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(root)) <= BROADCAST_MAX_ROWS:
+        files = F.broadcast(files)
+    bound = data.join(files, "source_file")
     values = F.array(*[_cell(i) for i in range(_N)])
     out = [
         "source_file",
