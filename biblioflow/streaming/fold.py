@@ -9,12 +9,14 @@ _OUT_COLUMNS = ["isbn", "stock_initial", "stock_actuel", "n_events", "last_seq"]
 def fold_stock(key, batches, state):
     """Apply one ISBN's events of a micro-batch to its state.
 
-    ``batches`` are pandas frames of ``isbn, seq, action, quantite,
-    seed_initial, seed_actuel, seed_found``; the state is ``(stock_actuel,
-    stock_initial, n_events, last_seq)``.  Rows are applied in ``seq``
-    order on top of the state; nothing is dropped.  Spark restores the
-    state of the last committed micro-batch before a retried one, so a
-    retry never applies an event twice.
+    ``batches`` are pandas frames of ``seq, delta, is_loan, seed_initial,
+    seed_start``: the signed quantity of each event (``-q`` for a loan,
+    ``+q`` for a return, 0 otherwise), whether it is a loan, and the
+    ISBN's opening stock and starting level resolved from the seed.  The
+    state is ``(stock_actuel, stock_initial, n_events, last_seq)``.  Rows
+    are applied in ``seq`` order on top of the state; nothing is dropped.
+    Spark restores the state of the last committed micro-batch before a
+    retried one, so a retry never applies an event twice.
     """
     frames = list(batches)
     pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
@@ -23,17 +25,12 @@ def fold_stock(key, batches, state):
     if state.exists:
         stock, opening, n_events, last_seq = state.get
     else:
-        found = pdf["seed_found"].iat[0]
-        found = bool(found) if found is not None and found == found else False
-        seed_actuel = pdf["seed_actuel"].iat[0]
-        seed_initial = pdf["seed_initial"].iat[0]
-        stock = int(seed_actuel) if found and not pd.isna(seed_actuel) else 0
-        opening = (None if pd.isna(seed_initial) else int(seed_initial)) if found else 0
+        stock = int(pdf["seed_start"].iat[0])
+        opening = pdf["seed_initial"].iat[0]
+        opening = None if pd.isna(opening) else int(opening)
         n_events, last_seq = 0, int(seq.min())
-    q = pdf["quantite"].to_numpy(dtype=np.int64)[order]
-    action = pdf["action"].to_numpy(dtype=object)[order]
-    loans = action == "pret"
-    delta = np.where(loans, -q, np.where(action == "retour", q, 0))
+    delta = pdf["delta"].to_numpy(dtype=np.int64)[order]
+    loans = pdf["is_loan"].to_numpy(dtype=bool)[order]
     running = np.cumsum(delta)
     if loans.any():
         stock = int(running[-1] + max(stock, int(-running[loans].min())))

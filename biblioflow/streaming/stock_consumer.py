@@ -50,11 +50,21 @@ def stock_updates(messages: DataFrame, seed: DataFrame) -> DataFrame:
     events = decode_events(messages).select("isbn", "seq", "action", "quantite")
     seeds = seed.select(
         "isbn",
-        F.col("stock_initial").alias("seed_initial"),
-        F.col("stock_actuel").alias("seed_actuel"),
-        F.lit(True).alias("seed_found"),
+        F.col("stock_initial").alias("_si"),
+        F.col("stock_actuel").alias("_sa"),
+        F.lit(True).alias("_found"),
+    )
+    q = F.col("quantite")
+    # Everything the fold needs, as numbers: the signed quantity, the loan
+    # flag, the opening stock (0 without a seed entry) and the start level.
+    seeded = events.join(seeds, "isbn", "left").select(
+        "isbn",
+        "seq",
+        F.when(F.col("action") == "pret", -q).when(F.col("action") == "retour", q).otherwise(F.lit(0).cast("bigint")).alias("delta"),
+        F.coalesce(F.col("action") == "pret", F.lit(False)).alias("is_loan"),
+        F.when(F.col("_found"), F.col("_si")).otherwise(F.lit(0).cast("bigint")).alias("seed_initial"),
+        F.coalesce(F.col("_sa"), F.lit(0).cast("bigint")).alias("seed_start"),
     )
-    seeded = events.join(seeds, "isbn", "left")
     return seeded.groupBy("isbn").applyInPandasWithState(
         fold.fold_stock, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
