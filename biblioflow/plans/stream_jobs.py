@@ -60,16 +60,17 @@ def store_seed(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _consume_log(spark: SparkSession, data_dir: str, job: str) -> tuple[str, DataFrame]:
+def _consume_log(spark: SparkSession, data_dir: str, job: str, quarantine: bool = True) -> tuple[str, DataFrame]:
     root = run_dir(spark, job)
     seed = store_seed(spark, data_dir, root)
-    stock_consumer.consume(read_table_stream(spark, data_dir, "lending_events"), broadcast_if_small(seed), root)
+    stream = read_table_stream(spark, data_dir, "lending_events")
+    stock_consumer.consume(stream, broadcast_if_small(seed), root, quarantine=quarantine)
     return root, seed
 
 
 def stock_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming stock of the ISBNs touched by events, with the number of events applied."""
-    root, _ = _consume_log(spark, data_dir, "stock_updates_stream")
+    root, _ = _consume_log(spark, data_dir, "stock_updates_stream", quarantine=False)
     latest = stock_consumer.latest_changes(spark, stock_consumer.ConsumerPaths(root).changes)
     return latest.select("isbn", "stock_initial", "stock_actuel", "n_events")
 

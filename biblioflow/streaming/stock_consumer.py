@@ -93,11 +93,12 @@ class ConsumerPaths:
         return f"{self.root}/checkpoints/rejects"
 
 
-def run_consumer(messages: DataFrame, seed: DataFrame, root: str, available_now: bool = True):
+def run_consumer(messages: DataFrame, seed: DataFrame, root: str, available_now: bool = True, quarantine: bool = True):
     """Start (or resume, from the checkpoints under ``root``) the consumer.
 
-    Returns the two streaming queries (stock, quarantine).  With
-    ``available_now`` they stop once the available input is processed.
+    Returns the streaming queries: the stock query, then the quarantine
+    query unless ``quarantine`` is off.  With ``available_now`` they stop
+    once the available input is processed.
     """
     paths = ConsumerPaths(root)
     stock_writer = (
@@ -115,12 +116,14 @@ def run_consumer(messages: DataFrame, seed: DataFrame, root: str, available_now:
     if available_now:
         stock_writer = stock_writer.trigger(availableNow=True)
         reject_writer = reject_writer.trigger(availableNow=True)
+    if not quarantine:
+        return (stock_writer.start(),)
     return stock_writer.start(), reject_writer.start()
 
 
-def consume(messages: DataFrame, seed: DataFrame, root: str) -> None:
-    """Process all available messages and return once both queries are done."""
-    for query in run_consumer(messages, seed, root, available_now=True):
+def consume(messages: DataFrame, seed: DataFrame, root: str, quarantine: bool = True) -> None:
+    """Process all available messages and return once the queries are done."""
+    for query in run_consumer(messages, seed, root, available_now=True, quarantine=quarantine):
         run_available(query)
 
 
