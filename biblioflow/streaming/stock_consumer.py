@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from biblioflow.operators.events import decode_events, rejected_events
+from biblioflow.operators.stock import signed_quantity
 from biblioflow.streaming import fold
 from biblioflow.streaming.runner import batch_writer, read_batches, run_available
 
@@ -38,7 +39,6 @@ cloudpickle.register_pickle_by_value(fold)
 
 STATE_SCHEMA = "stock_actuel BIGINT, stock_initial BIGINT, n_events BIGINT, last_seq BIGINT"
 CHANGE_SCHEMA = "isbn STRING, stock_initial BIGINT, stock_actuel BIGINT, n_events BIGINT, last_seq BIGINT"
-REJECT_SCHEMA = "seq BIGINT, value STRING, reason STRING"
 
 
 def stock_updates(messages: DataFrame, seed: DataFrame) -> DataFrame:
@@ -54,13 +54,12 @@ def stock_updates(messages: DataFrame, seed: DataFrame) -> DataFrame:
         F.col("stock_actuel").alias("_sa"),
         F.lit(True).alias("_found"),
     )
-    q = F.col("quantite")
     # Everything the fold needs, as numbers: the signed quantity, the loan
     # flag, the opening stock (0 without a seed entry) and the start level.
     seeded = events.join(seeds, "isbn", "left").select(
         "isbn",
         "seq",
-        F.when(F.col("action") == "pret", -q).when(F.col("action") == "retour", q).otherwise(F.lit(0).cast("bigint")).alias("delta"),
+        signed_quantity().alias("delta"),
         F.coalesce(F.col("action") == "pret", F.lit(False)).alias("is_loan"),
         F.when(F.col("_found"), F.col("_si")).otherwise(F.lit(0).cast("bigint")).alias("seed_initial"),
         F.coalesce(F.col("_sa"), F.lit(0).cast("bigint")).alias("seed_start"),
