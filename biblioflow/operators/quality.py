@@ -60,8 +60,14 @@ def cell_flags(raw: DataFrame) -> DataFrame:
 
 
 def invalid_catalogue_cells(raw: DataFrame) -> DataFrame:
-    """Rows whose date or copy count fails the checks."""
-    return cell_flags(raw).where(F.col("bad_date") | F.col("bad_count"))
+    """Rows whose date or copy count fails the checks.
+
+    Rows are emitted through a generator rather than a filter, which
+    Catalyst would push below the projection and evaluate the checks twice.
+    """
+    flags = cell_flags(raw)
+    row = F.struct(*flags.columns)
+    return flags.select(F.inline(F.when(F.col("bad_date") | F.col("bad_count"), F.array(row))))
 
 
 def catalogue_verification(raw: DataFrame) -> DataFrame:
