@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biblioflow.functions import strict_date, strict_int, strip_to_null, strip_ws
+from biblioflow.operators.joins import lookup_join
 
 # Placeholders the reader interface shows for a missing title and author.
 UNKNOWN_TITLE = "Titre inconnu"
@@ -104,14 +105,17 @@ def book_availability(books: DataFrame) -> DataFrame:
 
 
 def lookup_stock(requests: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Saved stock entry for each request whose ISBN equals a snapshot key exactly."""
+    """Saved stock entry for each request whose ISBN equals a snapshot key exactly.
+
+    A bestseller named by a large share of requests is joined without a
+    shuffle (see :func:`biblioflow.operators.joins.lookup_join`).
+    """
     keys = requests.select("request_id", "isbn").where(F.col("isbn").isNotNull())
-    return keys.join(snapshot.select("isbn", "stock_initial", "stock_actuel"), "isbn", "inner").select(
-        "request_id", "isbn", "stock_initial", "stock_actuel"
-    )
+    entries = snapshot.select("isbn", "stock_initial", "stock_actuel")
+    return lookup_join(keys, entries, "isbn").select("request_id", "isbn", "stock_initial", "stock_actuel")
 
 
 def lookup_books(requests: DataFrame, books: DataFrame) -> DataFrame:
     """Merged book entry for each request whose ISBN equals a book's ISBN exactly."""
     keys = requests.select("request_id", "isbn").where(F.col("isbn").isNotNull())
-    return keys.join(books, "isbn", "inner").select("request_id", *BOOK_COLUMNS)
+    return lookup_join(keys, books, "isbn").select("request_id", *BOOK_COLUMNS)
