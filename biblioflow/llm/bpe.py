@@ -30,8 +30,8 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 #: White space as Unicode defines it (Python's own class holds more).
 SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Words and arcs that a task remembers.
-REMEMBERED = 400_000
-REMEMBERED_ARCS = 1_000_000
+REMEMBERED = 300_000
+REMEMBERED_ARCS = 500_000
 #: Tokens in one output batch.
 BATCH_TOKENS = 2_000_000
 #: Later than every merge.

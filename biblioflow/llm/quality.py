@@ -150,23 +150,27 @@ def learn_quality(
     return fit_nonnegative_risk(_collected(_features_of(positive)), _collected(_features_of(unlabelled)), prior)
 
 
-def score_quality(documents: DataFrame, model: QualityModel | None) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher is better) for each row of ``documents``.
+def quality(model: QualityModel | None):
+    """A column function from a text to its score (0 to 1, higher is better); null counts as empty.
 
-    A null text counts as empty.  Without a model every score is the
-    default prior.  Other columns are not read.
+    Without a model every score is the default prior.
     """
     if model is None:
-        return documents.select("doc_id", F.lit(DEFAULT_PRIOR).alias("score"))
+        return lambda text: F.lit(DEFAULT_PRIOR)
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         table = _shape_table()
         for batch in batches:
-            parts = [model.score(shape_features(part, table)) for part in chunks(["" if t is None else t for t in batch])]
+            parts = [model.score(shape_features(part, table)) for part in chunks([text or "" for text in batch])]
             yield pd.Series(np.concatenate(parts) if parts else np.zeros(0), dtype="float64")
 
-    return documents.select("doc_id", score("text").alias("score"))
+    return score
+
+
+def score_quality(documents: DataFrame, model: QualityModel | None) -> DataFrame:
+    """``doc_id`` and ``score`` for each row of ``documents``; other columns are not read."""
+    return documents.select("doc_id", quality(model)("text").alias("score"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

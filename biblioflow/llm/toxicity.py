@@ -295,12 +295,8 @@ def _cover(terms: list[str], rows: list[np.ndarray], least: float) -> list[str]:
     return chosen
 
 
-def score_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """``doc_id``, ``score`` (0 to 1) and ``n_matches`` for each row of ``documents``.
-
-    Null and empty texts score 0, as every text does with an empty
-    lexicon.  Whole texts are read; other columns are not.
-    """
+def toxicity(lexicon: Lexicon):
+    """A column function from a text to its ``score`` (0 to 1) and ``n_matches``; null counts as empty."""
 
     @F.pandas_udf("score double, n_matches long")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -308,7 +304,16 @@ def score_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
         for batch in batches:
             yield pd.DataFrame([scorer.score(text or "") for text in batch], columns=["score", "n_matches"])
 
-    found = documents.select("doc_id", score("text").alias("found"))
+    return score
+
+
+def score_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """``doc_id``, ``score`` (0 to 1) and ``n_matches`` for each row of ``documents``.
+
+    Null and empty texts score 0, as every text does with an empty
+    lexicon.  Whole texts are read; other columns are not.
+    """
+    found = documents.select("doc_id", toxicity(lexicon)("text").alias("found"))
     return found.select("doc_id", "found.score", "found.n_matches")
 
 
