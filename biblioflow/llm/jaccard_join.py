@@ -8,12 +8,13 @@ number of segments follows the size; a set is indexed in every band that
 may hold a smaller partner.  The cheapest index that cannot miss a pair
 is allotted to each band: the set with each one-deletion neighbour for
 the smallest, single shingles next, segments of several for the rest.
-Every candidate pair is then verified on its full sets.
+Candidate pairs are then verified on their full sets: first each set with
+the one it shares most entries with, then all pairs still unconnected.
 
 An index entry shared by more than a few sets does not form all pairs:
-its sets are compared with the first of them.  Sets that have too few
-rarer entries to be found by are then compared with the members that
-stayed in other components.
+its sets are compared with the first of them.  Sets that could be similar
+by such common entries alone are then looked up once more by the rarest of
+these, among the sets that no links connect to them yet.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from math import exp, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from biblioflow.config import broadcast_if_small
@@ -38,6 +39,10 @@ SHINGLE_WORDS = 5
 SIMILAR = 75
 #: Sets per index entry that are compared pair by pair.
 FEW = 8
+#: Rounds in which each set is compared with its closest open partner only.
+CLOSEST_ROUNDS = 3
+#: Smaller sets are indexed by single shingles, which tell passages that many documents share from true copies.
+SINGLES_BELOW = 500
 #: Standard deviations by which filled segments must outnumber the differences.
 SAFETY = 9
 #: Rows of one index entry held at once.
@@ -117,6 +122,8 @@ def band_starts() -> list[int]:
 def segments(band: int) -> int:
     """Segments of a band: the fewest that leave every set more filled ones than differences; 0 for single shingles."""
     least, most = band_starts()[band], band_starts()[band + 1] - 1
+    if least < SINGLES_BELOW:
+        return 0
 
     def enough(count: int, size: int) -> bool:
         empty = exp(-size / count)
@@ -130,7 +137,7 @@ def segments(band: int) -> int:
 
 
 def index_entries(hashes: np.ndarray) -> tuple[np.ndarray, int]:
-    """The set's index entries, and how many may be overlooked in its own band without missing a partner."""
+    """The set's index entries, and how many of them it shares at least with any similar set of its size or larger."""
     size = len(hashes)
     if not size:
         return hashes, 0
@@ -138,19 +145,21 @@ def index_entries(hashes: np.ndarray) -> tuple[np.ndarray, int]:
     lowest = bisect_right(band_starts(), -(-size * SIMILAR // 100)) - 1
     found, spare = [], 0
     values = mixed(hashes + _STEP)
-    for band in range(max(1, lowest), own + 1):
+    bands = range(max(1, lowest), own + 1)
+    if any(band > 1 and not segments(band) for band in bands):
+        found.append(values)
+        spare = size - differences(size)
+    for band in bands:
         salt = _STEP ^ np.uint64(band)
         if band == 1:
             total = values.sum(dtype=np.uint64)
-            entries, spare = mixed(np.append(total - values, total) + salt), 1
+            found.append(mixed(np.append(total - values, total) + salt))
+            spare = 1
         elif count := segments(band):
             part = (hashes >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
             first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-            entries = mixed(np.add.reduceat(values, first) + part[first] * _STEP + salt)
-            spare = len(entries) - differences(size)
-        else:
-            entries, spare = mixed(values + salt), size - differences(size)
-        found.append(entries)
+            found.append(mixed(np.add.reduceat(values, first) + part[first] * _STEP + salt))
+            spare = len(first) - differences(size)
     return np.concatenate(found) if found else hashes[:0], spare
 
 
@@ -197,7 +206,7 @@ def _index(documents: DataFrame) -> DataFrame:
 
 
 def _shared_entries(index: DataFrame) -> DataFrame:
-    """Candidate pairs ``a``, ``b`` of set keys; ``entry`` is set where more than a few sets share it."""
+    """Candidate pairs ``a``, ``b`` of set keys with ``n`` entries they share; ``entry`` is set where more than a few sets share it."""
 
     def pairs_of(entry: np.ndarray, key: np.ndarray, pivot: int | None) -> pa.RecordBatch:
         start = np.flatnonzero(np.append(True, entry[1:] != entry[:-1]))
@@ -210,11 +219,12 @@ def _shared_entries(index: DataFrame) -> DataFrame:
             near = np.flatnonzero((entry[apart:] == entry[:-apart]) & ~many[apart:])
             a.append(key[near])
             b.append(key[near + apart])
-        few = np.unique(np.stack([np.concatenate(a[1:]), np.concatenate(b[1:])]), axis=1)
+        few, times = np.unique(np.stack([np.concatenate(a[1:]), np.concatenate(b[1:])]), axis=1, return_counts=True)
         none = np.zeros(few.shape[1], dtype=np.int64)
         columns = [np.concatenate(x) for x in ((a[0], few[0]), (b[0], few[1]), (shared[0], none))]
         rare = np.concatenate([np.zeros(len(a[0]), dtype=bool), np.ones(len(none), dtype=bool)])
-        return pa.record_batch([*map(pa.array, columns[:2]), pa.array(columns[2], mask=rare)], ["a", "b", "entry"])
+        times = np.concatenate([np.ones(len(a[0]), dtype=np.int64), times])
+        return pa.record_batch([*map(pa.array, columns[:2]), pa.array(columns[2], mask=rare), pa.array(times)], ["a", "b", "entry", "n"])
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entry = key = np.zeros(0, dtype=np.int64)
@@ -236,7 +246,7 @@ def _shared_entries(index: DataFrame) -> DataFrame:
             yield pairs_of(entry, key, pivot)
 
     ordered = index.repartition("entry").sortWithinPartitions("entry", "set_key")
-    return ordered.mapInArrow(pair, "a long, b long, entry long")
+    return ordered.mapInArrow(pair, "a long, b long, entry long, n long")
 
 
 def _verified(documents: DataFrame, distinct_sets: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -260,6 +270,58 @@ def _verified(documents: DataFrame, distinct_sets: DataFrame, pairs: DataFrame)
     return pairs.join(left, "a").join(right, "b").where(100 * common >= SIMILAR * union).select("a", "b")
 
 
+def _possible(pairs: DataFrame, of_set: DataFrame) -> DataFrame:
+    """The pairs that may share as many entries as the smaller set has to share with a similar one."""
+    sides = [of_set.select(*(F.col(c).alias(c if c == "set_key" else f"{c}_{side}") for c in of_set.columns)).withColumnRenamed("set_key", side) for side in "ab"]
+    joined = pairs.join(sides[0], "a").join(sides[1], "b")
+    needed = F.when(F.col("size_a") < F.col("size_b"), F.col("spare_a")).when(F.col("size_a") > F.col("size_b"), F.col("spare_b"))
+    needed = F.coalesce(needed, F.greatest("spare_a", "spare_b"))
+    return joined.where(F.col("n") + F.least("shared_a", "shared_b") >= needed).select("a", "b", "n")
+
+
+def _only_common(common: DataFrame, of_set: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of unconnected sets that could be similar by entries that many sets share alone.
+
+    Such a set shares all but a few of its common entries with its
+    partner, so it is looked up by its rarest ones only.
+    """
+    members = common.join(of_set, "set_key").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
+    members = members.withColumn("component", F.coalesce("component", "set_key"))
+    split = members.groupBy("entry").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.max(F.col("shared") >= F.col("spare")).alias("z"), F.count("*").alias("holders"))
+    rest = stored(members.join(split.where("x <> y AND z").select("entry", "holders"), "entry"), "undecided")
+    rarest = Window.partitionBy("set_key").orderBy("holders", "entry")
+    asking = rest.where("shared >= spare").withColumn("place", F.row_number().over(rarest)).where("place <= shared - spare + 1")
+    one, two = asking.alias("one"), rest.alias("two")
+    fits = (F.col("one.entry") == F.col("two.entry")) & (F.col("one.component") != F.col("two.component")) & (
+        F.col("one.size") <= F.col("two.size")) & (100 * F.col("one.size") >= SIMILAR * F.col("two.size")) & (F.col("two.shared") >= F.col("one.spare"))
+    apart = one.join(two, fits).select(F.least("one.set_key", "two.set_key").alias("a"), F.greatest("one.set_key", "two.set_key").alias("b"))
+    return stored(apart.groupBy("a", "b").agg(F.count("*").alias("n")), "late-pairs")
+
+
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose sets no links connect yet; only those can still change a component."""
+    of_a = groups.select(F.col("node").alias("a"), F.col("component").alias("x"))
+    of_b = groups.select(F.col("node").alias("b"), F.col("component").alias("y"))
+    joined = pairs.join(of_a, "a", "left").join(of_b, "b", "left")
+    return stored(joined.where("x IS NULL OR y IS NULL OR x <> y").select("a", "b", "n"), "open-pairs")
+
+
+def _linked(documents: DataFrame, distinct_sets: DataFrame, pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """``links`` and those of ``pairs`` that it takes to connect every similar pair.
+
+    For some rounds each set is compared with one open partner, that with
+    most shared entries; what is then still unconnected is compared in full.
+    """
+    for _ in range(CLOSEST_ROUNDS):
+        closest = stored(pairs.groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a")).select("a", "b"), "closest-pairs")
+        links = stored(links.union(_verified(documents, distinct_sets, closest)), "links")
+        pairs = _apart(pairs.join(closest, ["a", "b"], "left_anti"), connected_components(links))
+        if pairs.isEmpty():
+            return links
+    return stored(links.union(_verified(documents, distinct_sets, pairs.select("a", "b"))), "links")
+
+
 def similar_groups(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``documents`` (``doc_id``, ``text``).
 
@@ -269,25 +331,19 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     """
     sets = stored(document_sets(documents), "document-sets")
     filled = sets.where("n_shingles > 0")
-    distinct_sets = stored(filled.groupBy("set_key").agg(F.min("doc_id").alias("lowest_id"), F.max("spare").alias("spare")), "distinct-sets")
+    distinct_sets = stored(filled.groupBy("set_key").agg(F.min("doc_id").alias("lowest_id"), F.max("spare").alias("spare"), F.max("n_shingles").alias("size")), "distinct-sets")
     candidates = stored(_shared_entries(_index(documents)), "shared-entries")
 
-    pairs = candidates.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = stored(_verified(documents, distinct_sets, pairs), "links")
-
     common = candidates.where("entry IS NOT NULL").select("entry", F.col("b").alias("set_key"))
-    reliant = common.groupBy("set_key").count().join(distinct_sets, "set_key").where("count >= spare").select("set_key", F.lit(True).alias("reliant"))
-    if not reliant.isEmpty():
-        groups = connected_components(links).withColumnRenamed("node", "set_key")
-        members = common.join(groups, "set_key", "left").join(reliant, "set_key", "left")
-        members = members.select("entry", "set_key", F.coalesce("component", "set_key").alias("component"), "reliant")
-        split = members.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.max("reliant").alias("z"))
-        open_entries = split.where("x <> y AND z").select("entry")
-        rest = stored(members.join(open_entries, "entry", "left_semi"), "undecided")
-        one, two = rest.where("reliant").alias("one"), rest.alias("two")
-        apart = one.join(two, (F.col("one.entry") == F.col("two.entry")) & (F.col("one.component") != F.col("two.component")))
-        late = apart.select(F.least("one.set_key", "two.set_key").alias("a"), F.greatest("one.set_key", "two.set_key").alias("b")).distinct()
-        links = links.union(_verified(documents, distinct_sets, late.join(pairs, ["a", "b"], "left_anti")))
+    of_set = distinct_sets.join(common.groupBy("set_key").agg(F.count("*").alias("shared")), "set_key", "left")
+    of_set = stored(of_set.select("set_key", "size", "spare", F.coalesce("shared", F.lit(0)).alias("shared")), "shared-counts")
+    ends = candidates.where("a <> b").select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.when(F.col("entry").isNull(), F.col("n")).otherwise(0).alias("n"))
+    pairs = stored(_possible(ends.groupBy("a", "b").agg(F.sum("n").alias("n")), of_set), "pairs")
+    links = _linked(documents, distinct_sets, pairs, pairs.select("a", "b").limit(0))
+    late = _only_common(common, of_set, connected_components(links))
+    if not late.isEmpty():
+        links = _linked(documents, distinct_sets, late.join(pairs, ["a", "b"], "left_anti"), links)
 
     name = distinct_sets.select("set_key", "lowest_id")
     edges = links.join(name.select(F.col("set_key").alias("a"), F.col("lowest_id").alias("x")), "a")
