@@ -38,9 +38,9 @@ def shared_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
     folder = tempfile.mkdtemp(prefix="biblioflow-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    # Spark adds a folder of its own; later calls find the same one.
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def job_dir(spark: SparkSession, data_dir: str, job: str) -> str:

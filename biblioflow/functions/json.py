@@ -4,7 +4,8 @@ Payloads are parsed once into a VARIANT with ``try_parse_json``.  That
 keeps the distinctions the rules need and that ``from_json`` loses: an
 absent key versus JSON ``null``, ``2.7`` versus ``"2.7"``, ``true`` versus
 ``1``.  ``try_parse_json`` rejects a document that repeats a key, at any
-depth, so such a payload counts as unreadable.
+depth, so such a payload counts as unreadable.  It overlooks text after
+the document, so the text is parsed as the first of two array elements.
 """
 
 from pyspark.sql import Column
@@ -22,8 +23,15 @@ _EMPTY_OBJECT = "^[ \\t\\n\\r]*\\{[ \\t\\n\\r]*\\}[ \\t\\n\\r]*$"
 
 
 def parse_object(text: Column) -> Column:
-    """VARIANT of ``text`` when it is one JSON object without repeated keys, else NULL."""
-    return F.when(text.rlike(_OBJECT_START), F.try_parse_json(text))
+    """VARIANT of ``text`` when it is one JSON object without repeated keys and nothing after it, else NULL.
+
+    The second element is a hash of the text: it is only found where it
+    belongs if the first element took up the whole text.
+    """
+    mark = F.xxhash64(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = F.try_variant_get(both, "$[1]", "bigint") == mark
+    return F.when(text.rlike(_OBJECT_START) & whole, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def is_empty_object_text(text: Column) -> Column:

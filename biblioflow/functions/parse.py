@@ -34,7 +34,9 @@ def utc_iso_text(ts: Column) -> Column:
     fraction of a second is not zero.  The result does not depend on the
     session time zone.
     """
-    wall = F.convert_timezone(None, F.lit("UTC"), ts.cast("timestamp_ntz"))
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    none = F.lit(0)
+    wall = F.lit("1970-01-01T00:00:00").cast("timestamp_ntz") + F.make_dt_interval(none, none, none, seconds)
     base = F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss")
     micros = F.pmod(F.unix_micros(ts), F.lit(1_000_000))
     return F.when(
@@ -42,21 +44,11 @@ def utc_iso_text(ts: Column) -> Column:
     ).otherwise(F.concat(base, F.lit("."), F.lpad(micros.cast("string"), 6, "0")))
 
 
-_UTC_NAMES = {"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00", "Zulu", "UCT", "Etc/UCT", "Universal"}
+_DAY_ONLY = "^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 
-def utc_timestamp_from_text(text: Column, session_time_zone: str | None = None) -> Column:
-    """Read ISO-8601 text without offset as a UTC instant, NULL if unreadable.
-
-    ``session_time_zone`` is the session's ``spark.sql.session.timeZone``;
-    when it is UTC the text casts directly, otherwise the wall time is
-    converted from UTC explicitly.
-    """
-    ntz = text.try_cast("timestamp_ntz")
+def utc_timestamp_from_text(text: Column) -> Column:
+    """Read ISO-8601 text without offset as a UTC instant, NULL if unreadable or with an offset."""
     has_zone = text.rlike("T.*(Z|[+-][0-9]{2}(:?[0-9]{2})?)$")
-    if session_time_zone in _UTC_NAMES:
-        instant = ntz.cast("timestamp")
-    else:
-        instant = F.convert_timezone(F.lit("UTC"), F.current_timezone(), ntz).cast("timestamp")
-    return F.when(~has_zone, instant)
-
+    clock = F.when(text.rlike(_DAY_ONLY), "T00:00:00Z").otherwise("Z")
+    return F.when(~has_zone, F.concat(F.trim(text), clock).try_cast("timestamp"))

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from biblioflow.operators.stock import stock_level
+
 
 def category_stats(catalogue: DataFrame) -> DataFrame:
     """Per category: distinct non-NULL ISBNs and total copies.
@@ -84,12 +86,12 @@ def most_borrowed(events: DataFrame, books: DataFrame, k: int = 10) -> DataFrame
     lent = (
         events.where(F.col("action") == "pret")
         .groupBy("isbn")
-        .agg(F.count("*").alias("n_loans"), F.sum("quantite").alias("copies_lent"))
+        .agg(F.count("*").alias("n_loans"), F.sum(F.col("quantite").cast("decimal(20,0)")).alias("copies_lent"))
     )
     top = lent.orderBy(F.col("copies_lent").desc(), F.col("isbn").asc()).limit(k)
     # `top` holds at most k rows, so the lookup of their titles is a k-row join.
     named = top.join(books.select("isbn", "titre", "auteur"), "isbn", "left")
-    return named.select("isbn", "titre", "auteur", "n_loans", "copies_lent")
+    return named.select("isbn", "titre", "auteur", "n_loans", stock_level(F.col("copies_lent")).alias("copies_lent"))
 
 
 def request_outcomes_per_day(decisions: DataFrame) -> DataFrame:

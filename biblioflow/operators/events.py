@@ -48,10 +48,6 @@ def _keep_when(condition: Column, row: Column) -> Column:
     return F.inline(F.when(condition, F.array(row)))
 
 
-def _session_zone(df: DataFrame) -> str | None:
-    return df.sparkSession.conf.get("spark.sql.session.timeZone", None)
-
-
 def _fields(df: DataFrame, names) -> DataFrame:
     """Add ``_<name>`` (the field's VARIANT) and ``_<name>_t`` (its JSON type) once per row."""
     v = F.col("_v")
@@ -81,7 +77,7 @@ def decode_events(messages: DataFrame, payload: str = "payload") -> DataFrame:
         text("action").alias("action"),
         text("login").alias("login"),
         normalised_quantity(F.col("_quantite"), F.col("_quantite_t")).alias("quantite"),
-        utc_timestamp_from_text(text("timestamp"), _session_zone(messages)).alias("timestamp"),
+        utc_timestamp_from_text(text("timestamp")).alias("timestamp"),
         F.col("logged_at"),
     )
     return typed.select(_keep_when(F.coalesce(F.col("_isbn_t") == "STRING", F.lit(False)), event))

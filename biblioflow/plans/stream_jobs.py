@@ -51,9 +51,8 @@ def loan_return_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_seed(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """Store the saved snapshot (one entry per ISBN) once for a consumer run.
 
-    Every micro-batch joins its events to the seed; reading a stored table
-    avoids parsing the snapshot documents again for each batch.  The seed
-    never changes for the life of a checkpoint.
+    Readers of the stock join it to the seed; a stored table saves them
+    parsing the snapshot documents again.
     """
     path = f"{root}/seed"
     inputs.snapshot(spark, data_dir).write.mode("overwrite").parquet(path)
@@ -64,14 +63,14 @@ def _consume_log(spark: SparkSession, data_dir: str, job: str, quarantine: bool
     root = run_dir(spark, job)
     seed = store_seed(spark, data_dir, root)
     stream = read_table_stream(spark, data_dir, "lending_events")
-    stock_consumer.consume(stream, broadcast_if_small(seed), root, quarantine=quarantine)
+    stock_consumer.consume(stream, root, quarantine=quarantine)
     return root, seed
 
 
 def stock_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming stock of the ISBNs touched by events, with the number of events applied."""
-    root, _ = _consume_log(spark, data_dir, "stock_updates_stream", quarantine=False)
-    latest = stock_consumer.latest_changes(spark, stock_consumer.ConsumerPaths(root).changes)
+    root, seed = _consume_log(spark, data_dir, "stock_updates_stream", quarantine=False)
+    latest = stock_consumer.latest_changes(spark, stock_consumer.ConsumerPaths(root).changes, seed)
     return latest.select("isbn", "stock_initial", "stock_actuel", "n_events")
 
 

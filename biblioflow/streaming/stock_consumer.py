@@ -1,80 +1,43 @@
 """Streaming stock consumer.
 
-Keeps the current stock of every ISBN from the loan and return topic,
-seeded from a saved snapshot that it never modifies:
-
-* events are decoded row by row; malformed and bad-ISBN messages are
-  quarantined by a second query and never reach the fold;
-* the seed is attached by a stream-static join, and the fold runs in
-  ``applyInPandasWithState`` with one small state row per ISBN
-  (stock, opening stock, events applied, last position);
-* inside a micro-batch a key's rows are sorted by ``seq`` and folded with
-  the closed form of the stock rule (cumulative sums, no Python loop);
-  across micro-batches the topic delivers one ISBN's messages in log
-  order (a keyed topic partition does), and a message arriving late is
-  applied when it arrives, never dropped;
-* the checkpoint commits offsets and state together, so a restart neither
-  skips nor re-applies a message;
-* every micro-batch's changed rows are written to ``changes/batch_id=N``;
-  the current stock is the latest change per ISBN merged with the seed.
+Keeps the current stock of every ISBN from the loan and return topic.
+Every micro-batch stores its decoded events under its own id, by ISBN and
+chunk of log positions, then folds again the chunks it touched from all
+events stored so far.  The stock is those chunk summaries combined in log
+order on top of a saved snapshot, so neither the order of arrival nor the
+cut into micro-batches matters, and no step gathers the events of one
+ISBN beyond a chunk in one task.
+
+A batch writes only folders of its own id and reads only ids up to it: one
+repeated after a failure replaces what it wrote.  Malformed and bad-ISBN
+messages are quarantined by a second query.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from biblioflow.operators import stock
 from biblioflow.operators.events import decode_events, rejected_events
-from biblioflow.operators.stock import signed_quantity
-from biblioflow.streaming import fold
-from biblioflow.streaming.runner import batch_writer, read_batches, run_available
+from biblioflow.streaming.runner import read_batches, run_available
 
-# The fold runs in Python workers; ship its module with the task so the
-# workers need not have this package installed.
-cloudpickle.register_pickle_by_value(fold)
-
-STATE_SCHEMA = "stock_actuel BIGINT, stock_initial BIGINT, n_events BIGINT, last_seq BIGINT"
-CHANGE_SCHEMA = "isbn STRING, stock_initial BIGINT, stock_actuel BIGINT, n_events BIGINT, last_seq BIGINT"
-
-
-def stock_updates(messages: DataFrame, seed: DataFrame) -> DataFrame:
-    """Streaming stock changes per ISBN: one row per ISBN touched in each micro-batch.
-
-    ``messages`` is the raw topic (``seq, payload, logged_at``); ``seed``
-    the snapshot, one entry per ISBN.
-    """
-    events = decode_events(messages).select("isbn", "seq", "action", "quantite")
-    seeds = seed.select(
-        "isbn",
-        F.col("stock_initial").alias("_si"),
-        F.col("stock_actuel").alias("_sa"),
-        F.lit(True).alias("_found"),
-    )
-    # Everything the fold needs, as numbers: the signed quantity, the loan
-    # flag, the opening stock (0 without a seed entry) and the start level.
-    seeded = events.join(seeds, "isbn", "left").select(
-        "isbn",
-        "seq",
-        signed_quantity().alias("delta"),
-        F.coalesce(F.col("action") == "pret", F.lit(False)).alias("is_loan"),
-        F.when(F.col("_found"), F.col("_si")).otherwise(F.lit(0).cast("bigint")).alias("seed_initial"),
-        F.coalesce(F.col("_sa"), F.lit(0).cast("bigint")).alias("seed_start"),
-    )
-    return seeded.groupBy("isbn").applyInPandasWithState(
-        fold.fold_stock, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
+EVENT_SCHEMA = "isbn STRING, seq BIGINT, action STRING, quantite BIGINT, chunk BIGINT"
+CHANGE_SCHEMA = "isbn STRING, chunk BIGINT, a DECIMAL(30,0), m_min DECIMAL(30,0), n BIGINT, last_seq BIGINT"
 
 
 @dataclass(frozen=True)
 class ConsumerPaths:
-    """Folders of one consumer: its checkpoints, persisted changes and quarantine."""
+    """Folders of one consumer: its checkpoints, stored events, chunk summaries and quarantine."""
 
     root: str
 
+    @property
+    def events(self) -> str:
+        return f"{self.root}/events"
+
     @property
     def changes(self) -> str:
         return f"{self.root}/changes"
@@ -92,20 +55,34 @@ class ConsumerPaths:
         return f"{self.root}/checkpoints/rejects"
 
 
-def run_consumer(messages: DataFrame, seed: DataFrame, root: str, available_now: bool = True, quarantine: bool = True):
+def chunk_folder(paths: ConsumerPaths, chunk_span: int = stock.DEFAULT_CHUNK_SPAN):
+    """A ``foreachBatch`` function that stores a micro-batch's events and folds the chunks they touch."""
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        events = decode_events(batch).select("isbn", "seq", "action", "quantite")
+        chunked = events.withColumn("chunk", F.floor(F.col("seq") / F.lit(chunk_span)).cast("bigint"))
+        chunked.write.mode("overwrite").parquet(f"{paths.events}/batch_id={batch_id}")
+        stored = read_batches(spark, paths.events, EVENT_SCHEMA).where(F.col("batch_id") <= batch_id)
+        touched = stored.where(F.col("batch_id") == batch_id).select("isbn", "chunk").distinct()
+        earlier = stored.where(F.col("batch_id") < batch_id).join(touched, ["isbn", "chunk"], "left_semi")
+        own = stored.where(F.col("batch_id") == batch_id)
+        summary = stock.chunk_summaries(own.unionByName(earlier), chunk_span)
+        summary.write.mode("overwrite").parquet(f"{paths.changes}/batch_id={batch_id}")
+
+    return fold
+
+
+def run_consumer(messages: DataFrame, root: str, available_now: bool = True, quarantine: bool = True):
     """Start (or resume, from the checkpoints under ``root``) the consumer.
 
-    Returns the streaming queries: the stock query, then the quarantine
-    query unless ``quarantine`` is off.  With ``available_now`` they stop
-    once the available input is processed.
+    ``messages`` is the raw topic (``seq, payload, logged_at``).  Returns
+    the streaming queries: the stock query, then the quarantine query
+    unless ``quarantine`` is off.  With ``available_now`` they stop once
+    the available input is processed.
     """
     paths = ConsumerPaths(root)
-    stock_writer = (
-        stock_updates(messages, seed)
-        .writeStream.foreachBatch(batch_writer(paths.changes))
-        .option("checkpointLocation", paths.stock_checkpoint)
-        .outputMode("update")
-    )
+    stock_writer = messages.writeStream.foreachBatch(chunk_folder(paths)).option("checkpointLocation", paths.stock_checkpoint)
     reject_writer = (
         rejected_events(messages)
         .writeStream.format("parquet")
@@ -120,36 +97,27 @@ def run_consumer(messages: DataFrame, seed: DataFrame, root: str, available_now:
     return stock_writer.start(), reject_writer.start()
 
 
-def consume(messages: DataFrame, seed: DataFrame, root: str, quarantine: bool = True) -> None:
+def consume(messages: DataFrame, root: str, quarantine: bool = True) -> None:
     """Process all available messages and return once the queries are done."""
-    for query in run_consumer(messages, seed, root, available_now=True, quarantine=quarantine):
+    for query in run_consumer(messages, root, available_now=True, quarantine=quarantine):
         run_available(query)
 
 
-def latest_changes(spark: SparkSession, changes_path: str) -> DataFrame:
-    """The last persisted row of each ISBN (the one from the highest micro-batch)."""
+def _totals(spark: SparkSession, changes_path: str) -> DataFrame:
+    """Event totals per ISBN from the last summary of each of its chunks."""
     changes = read_batches(spark, changes_path, CHANGE_SCHEMA)
-    latest = F.max_by(F.struct("stock_initial", "stock_actuel", "n_events", "last_seq"), F.col("batch_id"))
-    return changes.groupBy("isbn").agg(latest.alias("_l")).select(
-        "isbn", "_l.stock_initial", "_l.stock_actuel", "_l.n_events", "_l.last_seq"
-    )
+    last = F.max_by(F.struct("a", "m_min", "n"), "batch_id").alias("last")
+    return stock.summary_totals(changes.groupBy("isbn", "chunk").agg(last).select("isbn", "chunk", "last.*"))
 
 
-def current_stock(spark: SparkSession, changes_path: str, seed: DataFrame) -> DataFrame:
-    """Current stock: the latest persisted value per ISBN, else its seed entry.
+def latest_changes(spark: SparkSession, changes_path: str, seed: DataFrame) -> DataFrame:
+    """Current stock and number of events of the ISBNs that events touched."""
+    return stock.touched(_totals(spark, changes_path), seed)
 
-    One row per ISBN that is a seed key or has been changed by an event.
-    """
-    latest = latest_changes(spark, changes_path).withColumn("_changed", F.lit(True))
-    both = latest.join(
-        seed.select("isbn", F.col("stock_initial").alias("_si"), F.col("stock_actuel").alias("_sa")), "isbn", "full"
-    )
-    changed = F.coalesce(F.col("_changed"), F.lit(False))
-    return both.select(
-        "isbn",
-        F.when(changed, F.col("stock_initial")).otherwise(F.col("_si")).alias("stock_initial"),
-        F.when(changed, F.col("stock_actuel")).otherwise(F.col("_sa")).alias("stock_actuel"),
-    )
+
+def current_stock(spark: SparkSession, changes_path: str, seed: DataFrame) -> DataFrame:
+    """Current stock of every ISBN that is a seed key or has an event."""
+    return stock.closed(_totals(spark, changes_path), seed)
 
 
 def folded_position(spark: SparkSession, changes_path: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Shared folders, stream paths and size-checked broadcasts."""
 
 import os
+import subprocess
+import sys
 
 import pytest
 
@@ -56,7 +58,20 @@ def test_cluster_session_without_shared_folder_is_refused():
 def test_local_session_without_shared_folder_gets_its_own():
     session = _Session("local[2]")
     folder = config.shared_dir(session)
-    assert os.path.isdir(folder) and session.conf.get("spark.checkpoint.dir") == folder
+    assert os.path.isdir(folder) and config.shared_dir(session) == folder
+
+
+def test_plain_session_can_write_without_the_setting(tmp_path):
+    script = tmp_path / "job.py"
+    script.write_text(
+        "from pyspark.sql import SparkSession\n"
+        "from biblioflow.config import run_dir, shared_dir\n"
+        "spark = SparkSession.builder.master('local[1]').config('spark.ui.enabled', 'false').getOrCreate()\n"
+        "first = shared_dir(spark)\n"
+        "spark.range(3).write.parquet(run_dir(spark, 'job'))\n"
+        "assert shared_dir(spark) == first\n"
+    )
+    subprocess.run([sys.executable, str(script)], check=True, timeout=120)
 
 
 def test_stream_glob_matches_exactly_one_file(tmp_path):

@@ -45,9 +45,11 @@ def test_quantity_normalisation_matches_the_rule(spark):
 
 def test_parse_object_rejects_repeated_keys_and_non_objects(spark):
     texts = ['{"a": 1}', '{"a": 1, "a": 2}', '{"x": {"y": 1, "y": 2}}', "[]", "0", "null", '""', "{bad", None, ' {"a": [1]} ']
+    # Made-up documents with text after the object.
+    texts += ['{"a": 1} junk', '{"a": 1}{"b": 2}', '{"a": 1}}', '{"a": 1},{"b": 2}', '{"a": 1}]', '{"a": "x]"}\n']
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_object(F.col("t")).isNotNull()).collect()]
-    assert got == [True, False, False, False, False, False, False, False, False, True]
+    assert got == [True, False, False, False, False, False, False, False, False, True] + [False] * 5 + [True]
 
 
 def test_split_words_keeps_case_and_punctuation(spark):
@@ -59,7 +61,7 @@ def test_split_words_keeps_case_and_punctuation(spark):
 
 
 def test_utc_iso_text_drops_a_zero_fraction(spark):
-    df = spark.createDataFrame([(1767607200000000,), (1767607200000005,)], "micros bigint").select(
+    df = spark.createDataFrame([(1767607200000000,), (1767607200000005,), (1793511000000000,), (1793514600000000,)], "micros bigint").select(
         F.timestamp_micros("micros").alias("ts")
     )
     for zone in ("UTC", "America/New_York"):
@@ -68,19 +70,20 @@ def test_utc_iso_text_drops_a_zero_fraction(spark):
             got = [r[0] for r in df.select(utc_iso_text(F.col("ts"))).collect()]
         finally:
             spark.conf.set("spark.sql.session.timeZone", "UTC")
-        assert got == ["2026-01-05T10:00:00", "2026-01-05T10:00:00.000005"], zone
+        assert got == ["2026-01-05T10:00:00", "2026-01-05T10:00:00.000005", "2026-11-01T05:30:00", "2026-11-01T06:30:00"], zone
 
 
 def test_payload_time_is_read_as_utc_in_any_session_zone(spark):
     from biblioflow.functions import utc_timestamp_from_text
 
-    texts = ["2026-01-05T00:05:00", "2026-01-05T23:59:59.123456", "not a time", "2026-01-05T00:05:00+02:00", None]
+    texts = ["2026-01-05T00:05:00", "2026-01-05T23:59:59.123456", "not a time", "2026-01-05T00:05:00+02:00", None,
+             "2026-11-01T05:30:00", "2026-11-01T06:30:00"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    expected = [1767571500000000, 1767657599123456, None, None, None]
+    expected = [1767571500000000, 1767657599123456, None, None, None, 1793511000000000, 1793514600000000]
     for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
         spark.conf.set("spark.sql.session.timeZone", zone)
         try:
-            got = [r[0] for r in df.select(F.unix_micros(utc_timestamp_from_text(F.col("t"), zone))).collect()]
+            got = [r[0] for r in df.select(F.unix_micros(utc_timestamp_from_text(F.col("t")))).collect()]
         finally:
             spark.conf.set("spark.sql.session.timeZone", "UTC")
         assert got == expected, zone

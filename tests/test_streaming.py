@@ -70,13 +70,13 @@ def test_consumer_with_restart_equals_batch_replay(spark, scratch):
         return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(topic)
 
     root = os.path.join(scratch, "consumer")
-    stock_query, reject_query = stock_consumer.run_consumer(stream(), seed, root, available_now=False)
+    stock_query, reject_query = stock_consumer.run_consumer(stream(), root, available_now=False)
     while sum(1 for p in stock_query.recentProgress if p["numInputRows"] > 0) < 2:
         stock_query.awaitTermination(0.5)
     stock_query.stop()
     reject_query.stop()
-    stock_consumer.consume(stream(), seed, root)
-    stock_consumer.consume(stream(), seed, root)  # nothing new: a second restart changes nothing
+    stock_consumer.consume(stream(), root)
+    stock_consumer.consume(stream(), root)  # nothing new: a second restart changes nothing
 
     from biblioflow.operators.events import decode_events, rejected_events
 
@@ -87,7 +87,7 @@ def test_consumer_with_restart_equals_batch_replay(spark, scratch):
     n_batches = spark.read.parquet(stock_consumer.ConsumerPaths(root).changes).select("batch_id").distinct().count()
     assert n_batches >= 3
     touched = stock.touched_stock(decode_events(batch_log), seed)
-    latest = stock_consumer.latest_changes(spark, stock_consumer.ConsumerPaths(root).changes)
+    latest = stock_consumer.latest_changes(spark, stock_consumer.ConsumerPaths(root).changes, seed)
     assert rows(latest, ["isbn", "stock_initial", "stock_actuel", "n_events"]) == rows(touched)
     rejects = spark.read.parquet(stock_consumer.ConsumerPaths(root).rejects)
     assert rows(rejects, ["seq", "value", "reason"]) == rows(rejected_events(batch_log))
@@ -102,11 +102,29 @@ def test_micro_batch_boundaries_do_not_matter(spark, scratch):
         topic = os.path.join(scratch, f"topic{parts}")
         _write_parts(spark, log, topic, parts)
         root = os.path.join(scratch, f"run{parts}")
-        stock_consumer.consume(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(topic), seed, root)
+        stock_consumer.consume(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(topic), root)
         results.append(rows(stock_consumer.current_stock(spark, stock_consumer.ConsumerPaths(root).changes, seed)))
     assert results[0] == results[1]
 
 
+def test_order_of_arrival_and_large_quantities_do_not_matter(spark, scratch):
+    at = dt.datetime(2026, 1, 5)
+    large = 5 * 10**18
+    tail = [(1000, _payload("BIG", "pret", large), at), (1001, _payload("BIG", "pret", large), at), (1002, _payload("BIG", "retour", 1), at)]
+    log = _log_rows() + tail
+    topic, root = os.path.join(scratch, "reversed"), os.path.join(scratch, "run-reversed")
+    _write_parts(spark, log[::-1], topic, 4)
+    schema, seed = spark.createDataFrame([], LOG_SCHEMA).schema, _seed(spark)
+    stock_consumer.consume(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(topic), root)
+    current = stock_consumer.current_stock(spark, stock_consumer.ConsumerPaths(root).changes, seed)
+
+    from biblioflow.operators.events import decode_events
+
+    expected = rows(stock.closing_stock(decode_events(spark.createDataFrame(log, LOG_SCHEMA)), seed))
+    assert rows(current) == expected
+    assert ("BIG", 0, 1) in expected
+
+
 def test_intake_publishes_each_post_once(spark, scratch):
     at = dt.datetime(2026, 1, 5, 8, 0, 0)
     # Made-up posts: two per ISBN key, and broken bodies.
