@@ -85,6 +85,7 @@ class TokenizationAutomaton:
         self.readable = {t: i for t, i in tokens.items() if len(t) == 1 or i in self.parts}
         self.arcs: dict[tuple[int, int], bool] = {}
         self.branches, self.shorter = self._spelling(self.readable)
+        self.widest = max(map(len, self.readable), default=0)
         self.special = re.compile("(" + "|".join(map(re.escape, specials)) + ")") if specials else None
         self.known: dict[str, tuple[int, ...]] = {}
 
@@ -129,30 +130,28 @@ class TokenizationAutomaton:
         return False
 
     @staticmethod
-    def _spelling(readable: dict[bytes, int]) -> tuple[list[dict], dict[int, int]]:
-        """A trie over the labels (``-1`` holds a node's token) and each token's next shorter beginning."""
-        branches, shorter = [{}], {}
+    def _spelling(readable: dict[bytes, int]) -> tuple[dict, dict[int, int]]:
+        """A trie over the labels, with the longest token so far at each branch, and each token's next shorter beginning."""
+        branches: dict = {}
+        shorter = {}
         for label, token in sorted(readable.items()):
-            node, held = 0, -1
-            for byte in label:
-                held = branches[node].get(-1, held)
-                if byte not in branches[node]:
-                    branches[node][byte] = len(branches)
-                    branches.append({})
-                node = branches[node][byte]
-            branches[node][-1] = token
+            node, held = branches, -1
+            for byte in label[:-1]:
+                if byte not in node:
+                    node[byte] = ({}, held)
+                node, held = node[byte]
+            node[label[-1]] = ({}, token)
             shorter[token] = held
         return branches, shorter
 
     def _longest(self, word: bytes, start: int) -> int:
         """The longest token that ``word`` holds at ``start``."""
-        branches, node, token = self.branches, self.branches[0], -1
-        for byte in word[start:]:
-            to = node.get(byte)
-            if to is None:
+        node, token = self.branches, -1
+        for byte in word[start : start + self.widest]:
+            branch = node.get(byte)
+            if branch is None:
                 break
-            node = branches[to]
-            token = node.get(-1, token)
+            node, token = branch
         return token
 
     def encode_word(self, word: bytes) -> tuple[int, ...]:
