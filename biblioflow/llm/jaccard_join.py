@@ -28,6 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from biblioflow.config import broadcast_if_small
 from biblioflow.llm.common import stored
@@ -48,10 +49,7 @@ SAFETY = 9
 #: Rows of one index entry held at once.
 HELD_ROWS = 500_000
 
-_random = np.random.default_rng(20)
-_BYTE_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_UNBASE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _STEP = np.uint64(0xD1342543DE82EF95)
 
 
@@ -62,34 +60,10 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-class PowerTable:
-    """Powers of the hash base and of its inverse, grown on demand."""
-
-    def __init__(self) -> None:
-        self.up = self.down = np.ones(1, dtype=np.uint64)
-
-    def upto(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < size:
-            size = max(size, 2 * len(self.up))
-            self.up = np.cumprod(np.concatenate([[np.uint64(1)], np.full(size, _BASE)]))
-            self.down = np.cumprod(np.concatenate([[np.uint64(1)], np.full(size, _UNBASE)]))
-        return self.up, self.down
-
-
-_powers = PowerTable()
-
-
 def word_hashes(text: str) -> np.ndarray:
     """A 64-bit hash of each word; words are runs without ASCII white space, A-Z in lower case."""
-    codes = np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8)
-    codes = np.where((codes >= 65) & (codes <= 90), codes + np.uint8(32), codes)
-    inside = np.zeros(len(codes) + 2, dtype=np.int8)
-    inside[1:-1] = (codes != 32) & ((codes < 9) | (codes > 13))
-    edges = np.diff(inside)
-    starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-    up, down = _powers.upto(len(codes) + 1)
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE_VALUES[codes] * up[: len(codes)])])
-    return mixed((sums[ends] - sums[starts]) * down[starts])
+    words = text.encode("utf-8", "surrogatepass").lower().split()
+    return np.fromiter(map(xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -208,7 +182,21 @@ def _index(documents: DataFrame) -> DataFrame:
 def _shared_entries(index: DataFrame) -> DataFrame:
     """Candidate pairs ``a``, ``b`` of set keys with ``n`` entries they share; ``entry`` is set where more than a few sets share it."""
 
-    def pairs_of(entry: np.ndarray, key: np.ndarray, pivot: int | None) -> pa.RecordBatch:
+    def shared(entry: np.ndarray, key: np.ndarray, pivot: int | None) -> tuple[np.ndarray, np.ndarray]:
+        """The rows whose entry others have too, each once, by entry and key; with a ``pivot``, also all of the first entry."""
+        same = entry[1:] == entry[:-1]
+        kept = np.append(same, False) | np.append(False, same) if len(entry) else same
+        if pivot is not None:
+            kept |= entry == entry[:1]
+        entry, key = entry[kept], key[kept]
+        order = np.lexsort((key, entry))
+        entry, key = entry[order], key[order]
+        fresh = np.append(True, (entry[1:] != entry[:-1]) | (key[1:] != key[:-1]))[: len(entry)]
+        return entry[fresh], key[fresh]
+
+    def pairs_of(entry: np.ndarray, key: np.ndarray, pivot: int | None) -> Iterator[pa.RecordBatch]:
+        if not len(entry):
+            return
         start = np.flatnonzero(np.append(True, entry[1:] != entry[:-1]))
         count = np.diff(np.append(start, len(entry)))
         first, many = np.repeat(key[start], count), np.repeat(count > FEW, count)
@@ -224,7 +212,7 @@ def _shared_entries(index: DataFrame) -> DataFrame:
         columns = [np.concatenate(x) for x in ((a[0], few[0]), (b[0], few[1]), (shared[0], none))]
         rare = np.concatenate([np.zeros(len(a[0]), dtype=bool), np.ones(len(none), dtype=bool)])
         times = np.concatenate([np.ones(len(a[0]), dtype=np.int64), times])
-        return pa.record_batch([*map(pa.array, columns[:2]), pa.array(columns[2], mask=rare), pa.array(times)], ["a", "b", "entry", "n"])
+        yield pa.record_batch([*map(pa.array, columns[:2]), pa.array(columns[2], mask=rare), pa.array(times)], ["a", "b", "entry", "n"])
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entry = key = np.zeros(0, dtype=np.int64)
@@ -232,20 +220,18 @@ def _shared_entries(index: DataFrame) -> DataFrame:
         for batch in batches:
             entry = np.concatenate([entry, batch["entry"].to_numpy()])
             key = np.concatenate([key, batch["set_key"].to_numpy()])
-            fresh = np.append(True, (entry[1:] != entry[:-1]) | (key[1:] != key[:-1])) if len(entry) else []
-            entry, key = entry[fresh], key[fresh]
             last = int(np.searchsorted(entry, entry[-1])) if len(entry) else 0
             if last:
-                yield pairs_of(entry[:last], key[:last], pivot)
+                yield from pairs_of(*shared(entry[:last], key[:last], pivot), pivot)
                 entry, key, pivot = entry[last:], key[last:], None
             elif len(entry) > HELD_ROWS:
-                pivot = int(key[0]) if pivot is None else pivot
-                yield pairs_of(entry[:-1], key[:-1], pivot)
+                pivot = int(key.min()) if pivot is None else pivot
+                yield from pairs_of(*shared(entry[:-1], key[:-1], pivot), pivot)
                 entry, key = entry[-1:], key[-1:]
-        if len(entry):
-            yield pairs_of(entry, key, pivot)
+        yield from pairs_of(*shared(entry, key, pivot), pivot)
 
-    ordered = index.repartition("entry").sortWithinPartitions("entry", "set_key")
+    # Sorted by one number only, which Spark does without comparing rows.
+    ordered = index.repartition("entry").sortWithinPartitions("entry")
     return ordered.mapInArrow(pair, "a long, b long, entry long, n long")
 
 

@@ -143,3 +143,22 @@ def test_base_score_and_held_out_text(spark, vocabulary):
     both = lm_scoring.score_texts(_frame(spark, [_prose(77, ENGLISH, 60), _prose(77, GERMAN, 60)]), documents, vocabulary)
     known, strange = (r.score for r in both.orderBy("doc_id").collect())
     assert known > strange
+
+
+def test_index_entries_of_any_size_connect_just_their_own_sets(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "HELD_ROWS", 5)
+    holders = {1: range(100, 150), 2: range(200, 203), 3: range(300, 301), 4: range(400, 420), 5: range(500, 502)}
+    rows = [(entry, key) for entry, keys in holders.items() for key in keys for _ in range(1 + key % 2)]
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch_rows)
+    spark.conf.set(batch_rows, "4")
+    try:
+        pairs = jaccard_join._shared_entries(spark.createDataFrame(rows, "entry long, set_key long").coalesce(1)).collect()
+    finally:
+        spark.conf.set(batch_rows, before)
+    assert all(pair.a // 100 == pair.b // 100 for pair in pairs)
+    for entry, keys in holders.items():
+        reached = {keys[0]}
+        for _ in keys:
+            reached |= {end for pair in pairs if {pair.a, pair.b} & reached for end in (pair.a, pair.b)}
+        assert reached == set(keys)
