@@ -14,13 +14,16 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from biblioflow.llm.common import stored
 from biblioflow.sources.tables import read_table
 
 WORD = re.compile(r"[^\W_]+")
@@ -54,33 +57,43 @@ class BenchmarkIndex:
     """Impact-scored posting lists over the items, in item order, with block maxima.
 
     A posting's impact is the term's weight in the item over the item's
-    own full score, so one threshold serves items of every length.
+    own full score, so one threshold serves items of every length.  The
+    items may be a part of a larger set: ``total``, ``mean`` (pairs in an
+    item) and ``repeated`` (items that hold a pair, where more than one
+    does) speak of the whole set, so scores do not depend on the part.
     """
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], repeated: dict[str, int], total: int, mean: float):
         self.ids = [item for item, _ in items]
-        self.words = [words_of(text) for _, text in items]
-        self.parts = [tuple(runs(part) for part in question_and_answer(words)) for words in self.words]
-        self.numbers = {word: i for i, word in enumerate(sorted({word for words in self.words for word in words}))}
-        pairs = [self.pairs(self._numbers(words)).tolist() for words in self.words]
-        found = Counter(pair for held in pairs for pair in set(held))
-        mean = max(1.0, np.mean([len(held) for held in pairs] or [1]))
-        self.terms = np.array(sorted(found), dtype=np.int64)
-        term_of = {pair: i for i, pair in enumerate(self.terms.tolist())}
-        postings: dict[int, list[tuple[int, float]]] = defaultdict(list)
-        for number, held in enumerate(pairs):
-            impact = {
-                pair: np.log(1 + (len(items) - found[pair] + 0.5) / (found[pair] + 0.5))
-                * n * (K1 + 1) / (n + K1 * (1 - B + B * len(held) / mean))
-                for pair, n in Counter(held).items()
-            }
-            full = sum(impact.values())
-            for pair, value in impact.items():
-                postings[term_of[pair]].append((number, value / full))
-        self.items = [[number for number, _ in postings[term]] for term in range(len(found))]
-        self.impacts = [[value for _, value in postings[term]] for term in range(len(found))]
-        self.block_most = [[max(values[i : i + BLOCK]) for i in range(0, len(values), BLOCK)] for values in self.impacts]
-        self.most = np.array([max(values) for values in self.impacts] + [0.0])
+        self.texts = [text for _, text in items]
+        self.numbers: dict[str, int] = {}
+        pairs = []
+        for text in self.texts:
+            pairs.append(self.pairs(np.array([self.numbers.setdefault(w, len(self.numbers)) for w in words_of(text)], dtype=np.int64)))
+        lengths = np.array([len(held) for held in pairs], dtype=np.int64)
+        codes, owners = np.concatenate([np.zeros(0, np.int64), *pairs]), np.repeat(np.arange(len(pairs)), lengths)
+        order = np.lexsort((owners, codes))
+        codes, owners = codes[order], owners[order]
+        first = np.flatnonzero((np.diff(codes, prepend=-1) != 0) | (np.diff(owners, prepend=-1) != 0))
+        n = np.diff(first, append=len(codes))
+        codes, owners = codes[first], owners[first]
+        self.terms, starts, sizes = np.unique(codes, return_index=True, return_counts=True)
+        found = np.ones(len(self.terms))
+        if repeated:
+            known = np.array([[self.numbers[word] for word in pair.split(" ")] for pair in repeated], dtype=np.int64)
+            found[np.searchsorted(self.terms, known[:, 0] << 32 | known[:, 1])] = list(repeated.values())
+        rarity = np.log(1 + (total - found + 0.5) / (found + 0.5))
+        impacts = np.repeat(rarity, sizes) * n * (K1 + 1) / (n + K1 * (1 - B + B * lengths[owners] / max(1.0, mean)))
+        impacts /= np.bincount(owners, weights=impacts, minlength=len(pairs))[owners]
+        # Blocks of a list lie side by side, as its postings do.
+        blocks = -(-sizes // BLOCK)
+        block_starts = np.cumsum(blocks) - blocks
+        inside = np.arange(blocks.sum()) - np.repeat(block_starts, blocks)
+        maxima = [np.maximum.reduceat(impacts, at) if len(at) else np.zeros(0) for at in (np.repeat(starts, blocks) + inside * BLOCK, starts)]
+        self.most = np.append(maxima[1], 0.0)
+        # Views give plain numbers one by one without an object for each posting.
+        self.items, self.impacts, self.block_most = memoryview(owners), memoryview(impacts), memoryview(maxima[0])
+        self.starts, self.ends, self.block_starts = memoryview(starts), memoryview(starts + sizes), memoryview(block_starts)
 
     def _numbers(self, words: list[str]) -> np.ndarray:
         return np.array([self.numbers.get(word, -1) for word in words], dtype=np.int64)
@@ -88,14 +101,17 @@ class BenchmarkIndex:
     def pairs(self, numbers: np.ndarray) -> np.ndarray:
         """One code per pair of neighbours; -1 where a word is in no item."""
         known = (numbers[:-1] >= 0) & (numbers[1:] >= 0)
-        return np.where(known, numbers[:-1] * len(self.numbers) + numbers[1:], -1)
+        return np.where(known, numbers[:-1] << 32 | numbers[1:], -1)
+
+    def block_of(self, term: int, at: int) -> int:
+        return self.block_starts[term] + (at - self.starts[term]) // BLOCK
 
     def retrieve(self, terms: list[int]) -> list[tuple[int, float]]:
         """Every item whose score for the distinct ``terms`` is at least the threshold."""
-        place = dict.fromkeys(terms, 0)
+        place = {term: self.starts[term] for term in terms}
         found = []
         while True:
-            order = sorted((self.items[t][at], t) for t, at in place.items() if at < len(self.items[t]))
+            order = sorted((self.items[at], t) for t, at in place.items() if at < self.ends[t])
             bound, pivot = 0.0, None
             for number, term in order:
                 bound += self.most[term]
@@ -105,19 +121,20 @@ class BenchmarkIndex:
             if pivot is None:
                 return found
             lists = [term for number, term in order if number <= pivot]
-            at = {term: bisect_left(self.items[term], pivot, place[term]) for term in lists}
-            inside = [term for term in lists if at[term] < len(self.items[term])]
-            if sum(self.block_most[term][at[term] // BLOCK] for term in inside) >= RETRIEVED:
-                exact = sum(self.impacts[term][at[term]] for term in inside if self.items[term][at[term]] == pivot)
+            at = {term: bisect_left(self.items, pivot, place[term], self.ends[term]) for term in lists}
+            inside = [term for term in lists if at[term] < self.ends[term]]
+            if sum(self.block_most[self.block_of(term, at[term])] for term in inside) >= RETRIEVED:
+                exact = sum(self.impacts[at[term]] for term in inside if self.items[at[term]] == pivot)
                 if exact >= RETRIEVED:
                     found.append((pivot, exact))
                 following = pivot + 1
             else:
-                ends = [self.items[t][min(len(self.items[t]), (at[t] // BLOCK + 1) * BLOCK) - 1] + 1 for t in inside]
+                closing = [self.starts[t] + ((at[t] - self.starts[t]) // BLOCK + 1) * BLOCK for t in inside]
+                ends = [self.items[min(self.ends[t], close) - 1] + 1 for t, close in zip(inside, closing)]
                 beyond = [number for number, _ in order if number > pivot]
                 following = max(pivot + 1, min(ends + beyond, default=pivot + 1))
             for term in lists:
-                place[term] = bisect_left(self.items[term], following, at[term])
+                place[term] = bisect_left(self.items, following, at[term], self.ends[term])
 
     def leaks(self, text: str) -> list[tuple[int, float, float, int, int]]:
         """Item, best score, share repeated, and first and last word of its passage, for each leaked item."""
@@ -137,43 +154,86 @@ class BenchmarkIndex:
                 continue
             # An item may begin before the passage or end after it.
             for number, score in self.retrieve(query):
-                reach = len(self.words[number])
+                item = words_of(self.texts[number])
+                reach = len(item)
                 near = runs(words[max(0, start - reach) : end + reach])
-                shares = [len(part & near) / len(part) for part in self.parts[number] if part]
+                shares = [len(part & near) / len(part) for part in map(runs, question_and_answer(item)) if part]
                 if min(shares) >= REPEATED and score > best.get(number, (0.0,))[0]:
                     best[number] = (score, sum(shares) / len(shares), start, end - 1)
         return [(self.ids[number], *rest) for number, rest in sorted(best.items())]
 
 
-def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, most_items: int = 200_000) -> DataFrame:
+@dataclass
+class BenchmarkPart:
+    """Items that are searched together; a worker indexes them once for all its tasks."""
+
+    items: list[tuple[int, str]]
+    repeated: dict[str, int]
+    total: int
+    mean: float
+
+    @cached_property
+    def index(self) -> BenchmarkIndex:
+        return BenchmarkIndex(self.items, self.repeated, self.total, self.mean)
+
+
+def benchmark_parts(benchmark: DataFrame, most_items: int) -> Iterator[BenchmarkPart]:
+    """``benchmark`` in parts of about ``most_items`` items, with the pair counts of all items."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [words_of(text) for text in batch["text"].to_pylist()]
+            pairs = [sorted({" ".join(pair) for pair in zip(held, held[1:])}) for held in words]
+            columns = [*batch.columns, pa.array(map(len, words), pa.int64()), pa.array(pairs, pa.list_(pa.string()))]
+            yield pa.record_batch(columns, ["item_id", "text", "part", "n_words", "pairs"])
+
+    rows = benchmark.select("item_id", "text").where("text IS NOT NULL")
+    parts = max(1, -(-rows.count() // most_items))
+    dealt = rows.select(F.col("item_id").cast("long"), "text", (F.monotonically_increasing_id() % parts).alias("part"))
+    schema = "item_id long, text string, part long, n_words long, pairs array<string>"
+    items = stored(dealt.mapInArrow(cut, schema).where("n_words > 0"), "benchmark-items")
+    total, mean = items.agg(F.count("*"), F.coalesce(F.avg(F.col("n_words") - 1), F.lit(0.0))).first()
+    by_pair = items.select("part", F.explode("pairs").alias("pair")).groupBy("pair")
+    repeated = stored(by_pair.agg(F.count("*").alias("n"), F.collect_set("part").alias("parts")).where("n > 1"), "benchmark-pairs")
+    for part in range(parts):
+        held = items.where(F.col("part") == part).select("item_id", "text").collect()
+        counts = repeated.where(F.array_contains("parts", F.lit(part).cast("long"))).select("pair", "n").collect()
+        yield BenchmarkPart([tuple(row) for row in held], dict(map(tuple, counts)), total, mean)
+
+
+def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, most_items: int = 100_000) -> DataFrame:
     """One row per document and benchmark item that it repeats.
 
     Columns: ``doc_id``, ``item_id``, ``score`` (BM25 as a share of the
     item's own), ``repeated`` (share of word runs), ``first_word`` and
     ``last_word`` of the best passage.  Null and empty texts and items
-    match nothing, nor do items of a single word; repeated items are each reported.  The index goes to
-    every task, so more than ``most_items`` items are refused.
+    match nothing, nor do items of a single word; repeated items are each
+    reported.  An index goes to every task, so a larger benchmark is
+    searched in parts of about ``most_items`` items, each against all
+    documents; the rows are the same for any size of the parts.
     """
-    rows = benchmark.select("item_id", "text").where("text IS NOT NULL").orderBy("item_id", "text").limit(most_items + 1).collect()
-    if len(rows) > most_items:
-        raise ValueError(f"more than {most_items} benchmark items; search them in several runs")
-    items = [(row["item_id"], row["text"]) for row in rows if words_of(row["text"])]
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = BenchmarkIndex(items)
-        kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.int64()]
-        for batch in batches:
-            found = [
-                (doc, *leak)
-                for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())
-                for leak in index.leaks(text or "")
-            ]
-            columns = zip(*found) if found else [[]] * len(kinds)
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names)
-
     names = ["doc_id", "item_id", "score", "repeated", "first_word", "last_word"]
     schema = "doc_id long, item_id long, score double, repeated double, first_word long, last_word long"
-    return documents.select("doc_id", "text").mapInArrow(search, schema)
+    context = documents.sparkSession.sparkContext
+
+    def search(part: BenchmarkPart) -> DataFrame:
+        shared = context.broadcast(part)
+
+        def leaks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            index = shared.value.index
+            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.int64()]
+            for batch in batches:
+                found = [
+                    (doc, *leak)
+                    for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())
+                    for leak in index.leaks(text or "")
+                ]
+                columns = zip(*found) if found else [[]] * len(kinds)
+                yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+
+        return documents.select("doc_id", "text").mapInArrow(leaks, schema)
+
+    return reduce(DataFrame.union, map(search, benchmark_parts(benchmark, most_items)))
 
 
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

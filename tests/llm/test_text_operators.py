@@ -119,6 +119,18 @@ def test_benchmark_items_are_found_in_any_passage(spark):
     assert decontamination.benchmark_leaks(_frame(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_of_many_parts_gives_the_rows_of_one(spark):
+    names = [f"w{i}" for i in range(40)]
+    items = [(i % 20, _prose(i % 20, names, 30)) for i in range(23)]
+    documents = _frame(spark, [f"{_prose(200 + i, names, 70)} {items[i][1]} {_prose(300 + i, names, 50)}" for i in range(20)])
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    whole, parts = (
+        decontamination.benchmark_leaks(documents, benchmark, most).orderBy("doc_id", "item_id").collect() for most in (100, 4)
+    )
+    assert [(r.doc_id, r.item_id) for r in whole] == [(i, i) for i in range(20) for _ in range(2 if i < 3 else 1)]
+    assert [tuple(r) for r in parts] == [pytest.approx(tuple(r)) for r in whole]
+
+
 def test_tokens_equal_the_library_and_decode_to_the_text(spark, vocabulary):
     from tokenizers import Tokenizer
 
