@@ -157,6 +157,16 @@ def test_base_score_and_held_out_text(spark, vocabulary):
     assert known > strange
 
 
+def test_language_model_learns_from_whole_texts(spark, vocabulary):
+    names = [f"{a}{b}" for a in "bdfgklmnprst" for b in ("ark", "ine", "old", "ump", "est", "ow")]
+    texts = [" the ".join(names * 12), *(_prose(i, ENGLISH, 60) for i in range(5))]
+    texts[0] += " the " + " the ".join(["zebra", "quartz", "violin", "jacket", "oxygen", "python"])
+    training = _frame(spark, texts)
+    model = lm_scoring.learn_model(training, lm_scoring.count_words(training), len(texts), vocabulary)
+    used = {token for text in texts for token in lm_scoring.subwords_of(vocabulary).of_text(text.split())[0].tolist()}
+    assert lm_scoring.CLASSES - 2 not in model.classes[sorted(used)]
+
+
 def test_index_entries_of_any_size_connect_just_their_own_sets(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "HELD_ROWS", 5)
     holders = {1: range(100, 150), 2: range(200, 203), 3: range(300, 301), 4: range(400, 420), 5: range(500, 502)}
