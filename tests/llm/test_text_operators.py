@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -167,6 +168,21 @@ def test_language_model_learns_from_whole_texts(spark, vocabulary):
     assert lm_scoring.CLASSES - 2 not in model.classes[sorted(used)]
 
 
+def test_language_model_tells_subwords_of_a_class_apart(spark, vocabulary):
+    # One class for all subwords but the end: only the subwords themselves say when a text ends.
+    subwords = lm_scoring.subwords_of(vocabulary)
+    ids = [subwords.of_text(["go"] * n + ["stop"])[0] for n in range(1, 30)]
+    classes = np.zeros(subwords.end + 1, dtype=np.int64)
+    classes[-1] = lm_scoring.CLASSES - 1
+    texts = spark.createDataFrame([(held.tolist(),) for held in ids], "ids array<int>").coalesce(1)
+    model = lm_scoring.AttentionModel.new().with_own_rows(classes)
+    for number in range(lm_scoring.ROUNDS):
+        model = lm_scoring.trained_round(model, texts, classes, number, 0.02)
+    windows, targets = lm_scoring.cut_windows(ids[3], classes[ids[3]], len(model.query) - 1)
+    chances = np.exp(model.log_chances(windows, targets))
+    assert chances[-1] > 0.8 and chances[:-1].min() > 0.8
+
+
 def test_index_entries_of_any_size_connect_just_their_own_sets(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "HELD_ROWS", 5)
     holders = {1: range(100, 150), 2: range(200, 203), 3: range(300, 301), 4: range(400, 420), 5: range(500, 502)}
