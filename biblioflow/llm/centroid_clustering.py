@@ -112,7 +112,7 @@ def _cluster_sums(centroids: Centroids) -> Callable:
         for _, vectors, found in _assigned(centroids, batches):
             np.add.at(sums, found, vectors)
             counts += np.bincount(found, minlength=len(counts))
-        yield pa.record_batch([pa.array(np.arange(len(counts))), pa.array(counts), pa.array(sums.tolist(), pa.list_(pa.int64()))],
+        yield pa.record_batch([pa.array(np.arange(len(counts), dtype=np.int32)), pa.array(counts), pa.array(sums.tolist(), pa.list_(pa.int64()))],
                               ["cluster", "n", "sums"])
 
     return add_up
