@@ -52,12 +52,37 @@ def job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     return f"{shared_dir(spark)}/biblioflow/jobs/{digest}/{job}"
 
 
+def stream_dir(spark: SparkSession, job: str, *tables: DataFrame) -> str:
+    """Folder of a stream job over stored ``tables``, the same for every call while they grow.
+
+    A stream resumes by the names of the files it has read, so tables whose
+    first file was replaced get a new folder and are read from the start.
+    """
+    jvm, firsts = spark._jvm, []
+    for table in tables:
+        for first in sorted(table.inputFiles())[:1]:
+            path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(first))
+            status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+            firsts.append(f"{first} {status.getLen()} {status.getModificationTime()}")
+    digest = hashlib.sha1("\n".join(firsts).encode("utf-8")).hexdigest()[:12]
+    return f"{shared_dir(spark)}/biblioflow/streams/{digest}/{job}"
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` (stream checkpoints, sinks)."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{shared_dir(spark)}/biblioflow/runs/{job}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def stored_once(df: DataFrame, path: str) -> DataFrame:
+    """``df`` as first stored at ``path``: later calls read what a complete earlier one wrote."""
+    spark = df.sparkSession
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if not marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker):
+        df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
 

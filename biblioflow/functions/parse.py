@@ -44,11 +44,15 @@ def utc_iso_text(ts: Column) -> Column:
     ).otherwise(F.concat(base, F.lit("."), F.lpad(micros.cast("string"), 6, "0")))
 
 
-_DAY_ONLY = "^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+_DAY = "^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
 def utc_timestamp_from_text(text: Column) -> Column:
-    """Read ISO-8601 text without offset as a UTC instant, NULL if unreadable or with an offset."""
+    """Read ISO-8601 text without offset as a UTC instant.
+
+    NULL if unreadable, with an offset, or without a date in front: a time
+    alone would otherwise be taken for one of the current day.
+    """
     has_zone = text.rlike("T.*(Z|[+-][0-9]{2}(:?[0-9]{2})?)$")
-    clock = F.when(text.rlike(_DAY_ONLY), "T00:00:00Z").otherwise("Z")
-    return F.when(~has_zone, F.concat(F.trim(text), clock).try_cast("timestamp"))
+    clock = F.when(text.rlike(_DAY + "$"), "T00:00:00Z").otherwise("Z")
+    return F.when(text.rlike(_DAY) & ~has_zone, F.concat(F.trim(text), clock).try_cast("timestamp"))

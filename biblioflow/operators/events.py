@@ -55,7 +55,7 @@ def _fields(df: DataFrame, names) -> DataFrame:
     return df.select("*", *[json_type(F.col(f"_{n}")).alias(f"_{n}_t") for n in names])
 
 
-def decode_events(messages: DataFrame, payload: str = "payload") -> DataFrame:
+def decode_events(messages: DataFrame, payload: str = "payload", keep: tuple[str, ...] = (), texts: tuple[str, ...] = ()) -> DataFrame:
     """Usable messages as typed events.
 
     A message is usable when its payload is one JSON object without
@@ -63,10 +63,12 @@ def decode_events(messages: DataFrame, payload: str = "payload") -> DataFrame:
     strings included).  Output: ``seq, isbn, action, login, quantite,
     timestamp, logged_at``; action and login are NULL unless JSON strings,
     the timestamp is the payload's ISO text read as UTC.  The payload is
-    parsed once and each field's type is computed once per row.
+    parsed once and each field's type is computed once per row.  ``keep``
+    names message columns to carry along, and ``texts`` further payload
+    fields to read as text.
     """
-    parsed = _with_payload(messages.select("seq", payload, "logged_at"), payload)
-    typed = _fields(parsed, ["isbn", "action", "login", "quantite", "timestamp"])
+    parsed = _with_payload(messages.select("seq", payload, "logged_at", *keep), payload)
+    typed = _fields(parsed, ["isbn", "action", "login", "quantite", "timestamp", *texts])
 
     def text(n):
         return string_or_null(F.col(f"_{n}"), F.col(f"_{n}_t"))
@@ -79,31 +81,20 @@ def decode_events(messages: DataFrame, payload: str = "payload") -> DataFrame:
         normalised_quantity(F.col("_quantite"), F.col("_quantite_t")).alias("quantite"),
         utc_timestamp_from_text(text("timestamp")).alias("timestamp"),
         F.col("logged_at"),
+        *map(F.col, keep),
+        *[text(name).alias(name) for name in texts],
     )
     return typed.select(_keep_when(F.coalesce(F.col("_isbn_t") == "STRING", F.lit(False)), event))
 
 
-def rejection_reason(v: Column) -> Column:
-    """Why a logged message is rejected, or NULL when it is a known loan or return.
-
-    ``malformed``: not one JSON object without repeated keys;
-    ``bad_isbn``: ``isbn`` absent, null or not a string;
-    ``unknown_action``: ``action`` absent, not a string, or not exactly
-    ``pret`` or ``retour``.
-    """
-    action = string_or_null(field(v, "action"))
-    return (
-        F.when(v.isNull(), F.lit("malformed"))
-        .when(~is_json_string(field(v, "isbn")), F.lit("bad_isbn"))
-        .when(action.isNull() | ~action.isin(*ACTIONS), F.lit("unknown_action"))
-    )
-
-
 def rejected_events(messages: DataFrame, payload: str = "payload") -> DataFrame:
     """Rejected messages: ``seq, value, reason``.
 
-    Unknown-action events are reported here and still reach the stock
-    fold; malformed and bad-ISBN ones never do.
+    ``reason`` is the first that holds: ``malformed`` (not one JSON object
+    without repeated keys), ``bad_isbn`` (``isbn`` absent, null or not a
+    string), ``unknown_action`` (``action`` absent, not a string, or not
+    exactly ``pret`` or ``retour``).  Unknown-action
+    events still reach the stock fold; the others never do.
     """
     parsed = _with_payload(messages.select("seq", payload), payload)
     typed = _fields(parsed, ["isbn", "action"])
@@ -171,13 +162,14 @@ def stamp_body(v: Column, at: Column) -> Column:
     return F.to_json(F.map_concat(kept, F.create_map(F.lit("timestamp"), stamp)))
 
 
-def intake(posts: DataFrame, received_at: str = "received_at", body: str = "body") -> DataFrame:
+def intake(posts: DataFrame, received_at: str = "received_at", body: str = "body", keep: tuple[str, ...] = ()) -> DataFrame:
     """Validate posted bodies and build the events to publish.
 
     One row per post: ``post_id, status, fields, key, value``.  Accepted
     posts carry ``key`` = the ISBN exactly and ``value`` = the stamped
     body; both are NULL otherwise.  The action's value and the ISBN's
-    existence are not checked here.
+    existence are not checked here.  ``keep`` names post columns to carry
+    along.
     """
     checked = validate_posts(posts, body)
     accepted = F.col("status") == "accepted"
@@ -187,6 +179,7 @@ def intake(posts: DataFrame, received_at: str = "received_at", body: str = "body
         "fields",
         F.when(accepted, string_or_null(field(F.col("_v"), "isbn"))).alias("key"),
         F.when(accepted, stamp_body(F.col("_v"), F.col(received_at))).alias("value"),
+        *keep,
     )
 
 

@@ -1,10 +1,9 @@
 """Ranking and paging of the merged book view in first-seen order.
 
-A global rank is computed without moving all rows to one task: the order
-column is cut into ranges by approximate quantiles, rows are numbered
-within their range, and each range is shifted by the number of rows in
-the ranges before it.  Only the range boundaries and per-range counts
-(one value per range) ever reach the driver.
+A global rank is computed without moving all rows to one task: Spark deals
+the rows to tasks by ranges of the order column and sorts each range, rows
+are numbered within their range, and each range is shifted by the number
+of rows in the ranges before it.
 """
 
 from __future__ import annotations
@@ -14,37 +13,30 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Rows per range when ranking; one range is numbered inside one task.
-ROWS_PER_RANGE = 1 << 20
-
-
-def global_rank(df: DataFrame, order_col: str, rank_col: str = "rank", rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
-    """Add ``rank_col`` = 1, 2, ... by ascending ``order_col`` (values must be unique, not NULL)."""
-    n = df.count()
-    n_ranges = max(1, math.ceil(n / rows_per_range))
-    if n_ranges == 1:
-        ranged = df.withColumn("_range", F.lit(0))
-    else:
-        probs = [i / n_ranges for i in range(1, n_ranges)]
-        splits = sorted(set(df.approxQuantile(order_col, probs, 1.0 / (4 * n_ranges))))
-        bounds = F.array(*[F.lit(s) for s in splits])
-        value = F.col(order_col).cast("double")
-        ranged = df.withColumn("_range", F.size(F.filter(bounds, lambda b: b <= value)))
-    counts = ranged.groupBy("_range").agg(F.count("*").alias("_n"))
+from biblioflow.config import run_dir
+
+
+def global_rank(df: DataFrame, order_col: str, rank_col: str = "rank", ranges: int | None = None) -> DataFrame:
+    """Add ``rank_col`` = 1, 2, ... by ascending ``order_col`` (values must be unique, not NULL).
+
+    The sorted ranges are stored once, so that their sizes and their rows
+    come from the same cut.  ``ranges`` defaults to the number of shuffle
+    partitions.
+    """
+    spark, path = df.sparkSession, run_dir(df.sparkSession, "ranked")
+    cut = df.repartitionByRange(*([ranges] if ranges else []), order_col).sortWithinPartitions(order_col)
+    # The id counts rows within a task, below the number of the task.
+    cut.withColumn("_id", F.monotonically_increasing_id()).write.parquet(path)
+    stored = spark.read.parquet(path).withColumn("_range", F.shiftright("_id", 33))
+    sizes = stored.groupBy("_range").agg(F.count("*").alias("_n"))
     # One row per range: the offsets fit in a single small window and a broadcast.
-    offsets = counts.select(
-        "_range",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    within = F.row_number().over(Window.partitionBy("_range").orderBy(order_col))
+    before = F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("_range", F.coalesce(before, F.lit(0)).alias("_offset"))
+    within = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1
     return (
-        ranged.withColumn("_within", within)
-        .join(F.broadcast(offsets), "_range")
-        .withColumn(rank_col, (F.col("_offset") + F.col("_within")).cast("bigint"))
-        .drop("_range", "_within", "_offset")
+        stored.join(F.broadcast(offsets), "_range")
+        .withColumn(rank_col, (F.col("_offset") + within).cast("bigint"))
+        .drop("_range", "_id", "_offset")
     )
 
 
@@ -67,10 +59,10 @@ def catalogue_page(books: DataFrame, page: int = 1, size: int = 10) -> DataFrame
     return top.select(rank.cast("bigint").alias("rank"), *books.columns)
 
 
-def catalogue_pages(books: DataFrame, size: int = 8, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+def catalogue_pages(books: DataFrame, size: int = 8, ranges: int | None = None) -> DataFrame:
     """Every book with its page and position, pages of ``size`` in first-seen order."""
     _check(1, size)
-    ranked = global_rank(books, "first_row_order", "_rank", rows_per_range)
+    ranked = global_rank(books, "first_row_order", "_rank", ranges)
     page = F.ceil(F.col("_rank") / F.lit(size)).cast("bigint")
     return ranked.select(
         page.alias("page"),

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from biblioflow.config import job_dir
+from biblioflow.config import job_dir, stream_dir
 from biblioflow.operators import events as event_ops
 from biblioflow.operators import stock as stock_ops
 from biblioflow.operators.analytics import most_borrowed
@@ -14,6 +14,8 @@ from biblioflow.operators.paging import global_rank
 from biblioflow.operators.reconcile import reconcile_isbns
 from biblioflow.plans import inputs
 from biblioflow.sources import stock_json
+from biblioflow.sources.tables import read_table, read_table_stream
+from biblioflow.streaming.runner import read_stored, run_available
 
 
 def read_stock_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +38,12 @@ def decode_lending_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logged events that are unusable or carry an unknown action."""
-    return event_ops.rejected_events(inputs.lending_log(spark, data_dir))
+    """Logged events that are unusable or carry an unknown action, delivered to a sink of their own as the log is followed."""
+    root = stream_dir(spark, "rejected_events", read_table(spark, data_dir, "lending_events"))
+    rejects = event_ops.rejected_events(read_table_stream(spark, data_dir, "lending_events"))
+    writer = rejects.writeStream.format("parquet").option("path", f"{root}/rejects")
+    run_available(writer.option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+    return read_stored(spark, f"{root}/rejects", "seq BIGINT, value STRING, reason STRING")
 
 
 def stored_events(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
@@ -75,22 +81,18 @@ def stock_batch_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def median_seq(log: DataFrame) -> int:
-    """The median log position (the lower middle one for an even count), found without a global sort."""
+    """The median log position (the lower middle one for an even count), found in ranges; -1 for an empty log."""
     n = log.count()
-    if n == 0:
-        raise ValueError("the log is empty")
-    target = (n - 1) // 2 + 1
-    ranked = global_rank(log.select("seq"), "seq", "_rank")
-    return ranked.where(F.col("_rank") == target).first()["seq"]
+    middle = global_rank(log.select("seq"), "seq", "_rank").where(F.col("_rank") == (n + 1) // 2).first()
+    return -1 if middle is None else middle["seq"]
 
 
 def stock_replay_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the log in two daily-style runs: the first half onto the snapshot, stored,
     then the second half onto the stored result."""
     root = job_dir(spark, data_dir, "stock_replay_incremental")
-    log = inputs.lending_log(spark, data_dir)
-    cut = median_seq(log)
-    decoded = event_ops.decode_events(log)
+    cut = median_seq(read_table(spark, data_dir, "lending_events"))
+    decoded = stored_events(spark, data_dir, "stock_replay_incremental")
     first = f"{root}/run1_closing_stock"
     stock_ops.closing_stock(decoded.where(F.col("seq") <= cut), inputs.snapshot(spark, data_dir)).write.mode(
         "overwrite"

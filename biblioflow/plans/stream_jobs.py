@@ -1,21 +1,23 @@
 """Stream jobs over the stored tables, each run to the end of its input.
 
-Each call uses a fresh run folder (checkpoints and sinks) under the
-session's shared folder; the stored tables are read as file streams from
-their earliest file.
+A job keeps its progress and what it wrote in a folder of its own under the
+session's shared folder.  Called again for the same tables, it goes on
+where it stopped; the stored tables are read as file streams from their
+earliest file.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from biblioflow.config import broadcast_if_small, job_dir, run_dir
+from biblioflow.config import broadcast_if_small, stored_once, stream_dir
 from biblioflow.plans import inputs
 from biblioflow.sources import stock_json
-from biblioflow.sources.tables import read_table_stream
-from biblioflow.streaming import stock_consumer
+from biblioflow.sources.tables import read_table, read_table_stream
+from biblioflow.streaming import service, stock_consumer
 from biblioflow.streaming.intake import start_event_intake, start_request_admission
-from biblioflow.streaming.runner import read_batches, run_available
+from biblioflow.streaming.runner import read_batches, read_stored, run_available
 from biblioflow.streaming.scan import start_topic_scan
 
 DECISION_SCHEMA_POSTS = "post_id BIGINT, status STRING, fields ARRAY<STRING>, key STRING, value STRING"
@@ -24,43 +26,55 @@ DECISION_SCHEMA_REQUESTS = (
 )
 
 
+def job_root(spark: SparkSession, data_dir: str, job: str, *tables: str) -> str:
+    """Where ``job`` keeps its progress over the named tables."""
+    return stream_dir(spark, job, *(read_table(spark, data_dir, name) for name in tables))
+
+
 def event_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe to the topic from the earliest message and keep every message as a keyed text row."""
-    root = run_dir(spark, "event_stream_scan")
+    root = job_root(spark, data_dir, "event_stream_scan", "lending_events")
     run_available(start_topic_scan(read_table_stream(spark, data_dir, "lending_events"), root))
-    return spark.read.parquet(f"{root}/messages")
+    return read_stored(spark, f"{root}/messages", "seq BIGINT, key STRING, value STRING, logged_at TIMESTAMP")
 
 
 def event_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, stamp and publish posted events; returns the decision on every post."""
-    root = run_dir(spark, "event_intake")
+    root = job_root(spark, data_dir, "event_intake", "event_posts")
     run_available(start_event_intake(read_table_stream(spark, data_dir, "event_posts"), root))
     return read_batches(spark, f"{root}/decisions", DECISION_SCHEMA_POSTS).drop("batch_id")
 
 
+def _fixed_books(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """The book view that a request stream judges by, the same after a restart."""
+    return broadcast_if_small(stored_once(inputs.books(spark, data_dir), f"{root}/books"))
+
+
 def loan_return_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admit borrow and return requests against the fixed book view and publish accepted events."""
-    view_path = job_dir(spark, data_dir, "loan_return_requests") + "/books"
-    inputs.books(spark, data_dir).write.mode("overwrite").parquet(view_path)
-    books = broadcast_if_small(spark.read.parquet(view_path))
-    root = run_dir(spark, "loan_return_requests")
+    root = job_root(spark, data_dir, "loan_return_requests", "loan_requests", "holdings", "stock_shards")
+    books = _fixed_books(spark, data_dir, root)
     run_available(start_request_admission(read_table_stream(spark, data_dir, "loan_requests"), books, root))
     return read_batches(spark, f"{root}/decisions", DECISION_SCHEMA_REQUESTS).drop("batch_id")
 
 
-def store_seed(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    """Store the saved snapshot (one entry per ISBN) once for a consumer run.
+def service_events_to_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the lending service: publish accepted posts and requests to one topic and keep the stock from it."""
+    root = job_root(spark, data_dir, "service_events_to_stock", "event_posts", "loan_requests", "holdings", "stock_shards")
+    posts, requests = (read_table_stream(spark, data_dir, name) for name in ("event_posts", "loan_requests"))
+    service.publish_service(posts, requests, _fixed_books(spark, data_dir, root), root)
+    topic = spark.readStream.schema(service.MESSAGE_SCHEMA).parquet(f"{root}/topic")
+    service.follow_topic(topic, f"{root}/consumer")
+    return service.service_stock(spark, f"{root}/consumer", store_seed(spark, data_dir, root))
 
-    Readers of the stock join it to the seed; a stored table saves them
-    parsing the snapshot documents again.
-    """
-    path = f"{root}/seed"
-    inputs.snapshot(spark, data_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+
+def store_seed(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """The saved snapshot (one entry per ISBN) as it was when the consumer under ``root`` first started."""
+    return stored_once(inputs.snapshot(spark, data_dir), f"{root}/seed")
 
 
 def _consume_log(spark: SparkSession, data_dir: str, job: str, quarantine: bool = True) -> tuple[str, DataFrame]:
-    root = run_dir(spark, job)
+    root = job_root(spark, data_dir, job, "lending_events", "stock_shards")
     seed = store_seed(spark, data_dir, root)
     stream = read_table_stream(spark, data_dir, "lending_events")
     stock_consumer.consume(stream, root, quarantine=quarantine)
@@ -81,12 +95,17 @@ def stock_stream_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock_consumer.current_stock(spark, paths.changes, seed)
 
 
+def read_compacted(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The documents of a compacted snapshot, one row per ISBN."""
+    return stock_json.snapshot_entries(stock_json.snapshot_rows(stock_json.read_snapshot_files(spark, f"{snapshot_dir}/documents")))
+
+
 def compact_snapshot(spark: SparkSession, consumer_root: str, seed: DataFrame, out: str) -> DataFrame:
     """Fold a consumer's persisted changes into new snapshot documents under ``out``.
 
     The old documents are left as they are.  ``out/position`` records the
-    last micro-batch and log position folded in.  Returns the new
-    documents read back, one row per ISBN.
+    position folded in, per topic partition.  Returns the new documents
+    read back, one row per ISBN.
     """
     paths = stock_consumer.ConsumerPaths(consumer_root)
     current = stock_consumer.current_stock(spark, paths.changes, seed)
@@ -94,12 +113,46 @@ def compact_snapshot(spark: SparkSession, consumer_root: str, seed: DataFrame, o
     current.write.mode("overwrite").parquet(stored)
     stock = spark.read.parquet(stored)
     stock_json.write_snapshot(stock, f"{out}/documents", stock_json.shards_for(stock.count()))
-    stock_consumer.folded_position(spark, paths.changes).write.mode("overwrite").json(f"{out}/position")
-    back = stock_json.snapshot_rows(stock_json.read_snapshot_files(spark, f"{out}/documents"))
-    return stock_json.snapshot_entries(back)
+    stock_consumer.save_positions(spark, stock_consumer.folded_positions(spark, paths.changes), f"{out}/position")
+    return read_compacted(spark, out)
 
 
 def stock_snapshot_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the consumer over the topic, then compact its changes into a fresh snapshot."""
     root, seed = _consume_log(spark, data_dir, "stock_snapshot_compaction")
     return compact_snapshot(spark, root, seed, f"{root}/compacted")
+
+
+def stock_after_handover(messages: DataFrame, snapshot_dir: str, root: str) -> DataFrame:
+    """Stock kept by a new consumer that takes over from a compacted snapshot.
+
+    ``messages`` is the whole topic; only those beyond the position saved
+    with the snapshot are applied, ``n_new_events`` of them per ISBN.  Once
+    started, the consumer keeps its progress under ``root`` and resumes
+    from there.  The snapshot is only read.
+    """
+    spark = messages.sparkSession
+    seed = stored_once(read_compacted(spark, snapshot_dir), f"{root}/seed")
+    stock_consumer.consume(messages, root, after=stock_consumer.read_positions(spark, f"{snapshot_dir}/position"))
+    current = stock_consumer.current_stock(spark, stock_consumer.ConsumerPaths(root).changes, seed)
+    applied = stock_consumer.applied_events(spark, root).select("isbn", "n_new")
+    return current.join(applied, "isbn", "left").select(
+        "isbn", "stock_initial", "stock_actuel", F.coalesce("n_new", F.lit(0)).alias("n_new_events")
+    )
+
+
+def partitioned_topic_stock(messages: DataFrame, snapshot: DataFrame, root: str) -> DataFrame:
+    """Bring the stock up to the end of a partitioned topic and say where each ISBN's last event stands.
+
+    ``messages`` has the columns of a Kafka source, all messages of an ISBN
+    in one partition.  Each call goes on from the positions that the one
+    before saved; ``n_resumed`` counts the events of the last call that
+    found any.
+    """
+    spark = messages.sparkSession
+    seed = stored_once(snapshot, f"{root}/seed")
+    began = stock_consumer.resume_consumer(messages, root)
+    current = stock_consumer.current_stock(spark, stock_consumer.ConsumerPaths(root).changes, seed)
+    return current.join(stock_consumer.applied_events(spark, root, began), "isbn", "left").select(
+        "isbn", "stock_initial", "stock_actuel", "partition", "last_offset", F.coalesce("n_new", F.lit(0)).alias("n_resumed")
+    )

@@ -1,9 +1,9 @@
 """The loan and return topic.
 
-A Kafka topic when the connector is on the classpath, or a folder of
-Parquet files holding ``seq, key, value, logged_at`` (the form the topic is
-archived in).  Publishing writes ``key`` (the ISBN) and ``value`` (UTF-8
-JSON), partitioned by key and in order within a key.
+A Kafka topic, or a folder of Parquet files.  Either is read in one layout,
+``partition, seq, msg_key, payload, logged_at``, where ``seq`` is the
+position within the partition.  Publishing writes ``key`` (the ISBN) and
+``value`` (UTF-8 JSON), partitioned by key and in order within a key.
 """
 
 from __future__ import annotations
@@ -15,25 +15,42 @@ from pyspark.sql import functions as F
 TOPIC = "bibliotheque_prets_retours"
 
 
-def read_kafka_stream(spark: SparkSession, servers: str, topic: str = TOPIC) -> DataFrame:
-    """Subscribe to the topic from its earliest offset: ``seq, key, value, logged_at``.
+def as_log(messages: DataFrame) -> DataFrame:
+    """Messages in the layout of the log, from the columns of a Kafka source or of an archived log.
 
-    ``seq`` is the offset; with several topic partitions it orders messages
-    within a partition, which is where one ISBN's messages live.
+    An archived log without partitions is one partition, numbered 0.
     """
-    raw = (
+    if "offset" in messages.columns:
+        return messages.select(
+            "partition",
+            F.col("offset").alias("seq"),
+            F.col("key").cast("string").alias("msg_key"),
+            F.col("value").cast("string").alias("payload"),
+            F.col("timestamp").alias("logged_at"),
+        )
+    if "partition" in messages.columns:
+        return messages
+    return messages.select(F.lit(0).alias("partition"), "*")
+
+
+def after_positions(log: DataFrame, positions: dict[int, int]) -> DataFrame:
+    """Messages of ``log`` that come after the given position of their partition; all of a partition not named."""
+    if not positions:
+        return log
+    # One entry per topic partition.
+    reached = F.create_map(*(F.lit(number) for pair in positions.items() for number in pair))
+    return log.where(F.col("seq") > F.coalesce(F.try_element_at(reached, F.col("partition")), F.lit(-1)))
+
+
+def read_kafka_stream(spark: SparkSession, servers: str, topic: str = TOPIC) -> DataFrame:
+    """Subscribe to the topic from its earliest offset, in the layout of the log."""
+    return as_log(
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
         .load()
     )
-    return raw.select(
-        F.col("offset").alias("seq"),
-        F.col("key").cast("string").alias("key"),
-        F.col("value").cast("string").alias("value"),
-        F.col("timestamp").alias("logged_at"),
-    )
 
 
 def scan_messages(log: DataFrame) -> DataFrame:

@@ -95,12 +95,6 @@ def shards_for(n_rows: int, entries_per_document: int = 600) -> int:
 def write_snapshot(stock: DataFrame, path: str, shards: int) -> None:
     """Write the stock as ``shards`` JSON documents under ``path``, replacing what was there.
 
-    Each document is one file holding one JSON object.
+    Each document is one file holding one JSON object; a task writes many.
     """
-    docs = snapshot_documents(stock, shards)
-    (
-        docs.repartition(shards, "shard")
-        .write.mode("overwrite")
-        .partitionBy("shard")
-        .text(path)
-    )
+    snapshot_documents(stock, shards).select("body").write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,25 +16,16 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All rows written by per-batch sinks under ``path`` (``batch_id=N`` folders), empty if none."""
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a stream has written under ``path``, empty if it saw no data."""
     try:
-        return spark.read.schema(schema + ", batch_id BIGINT").parquet(path)
-    except Exception as error:  # a stream that saw no data wrote no folder
-        if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-            return spark.createDataFrame([], schema + ", batch_id BIGINT")
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
         raise
 
 
-def batch_writer(path: str, prepare=None):
-    """A ``foreachBatch`` function writing each micro-batch to ``path/batch_id=<id>``.
-
-    Writing replaces the batch's folder, so a batch retried after a failure
-    leaves one copy.  A failed write raises and fails the micro-batch.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch if prepare is None else prepare(batch)
-        out.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    return write
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows written by per-batch sinks under ``path`` (``batch_id=N`` folders), empty if none."""
+    return read_stored(spark, path, schema + ", batch_id BIGINT")

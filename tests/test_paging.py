@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from biblioflow.operators import paging
-from tests.conftest import rows
+from tests.conftest import plan_text, rows
 
 
 def _books(spark, n):
@@ -14,14 +14,19 @@ def _books(spark, n):
     return spark.createDataFrame(data, "isbn string, first_row_order bigint, k int").repartition(5)
 
 
-@pytest.mark.parametrize("per_range", [1, 3, 50, 1 << 20])
-def test_global_rank_equals_a_full_sort(spark, per_range):
+@pytest.mark.parametrize("ranges", [1, 3, 50, None])
+def test_global_rank_equals_a_full_sort(spark, ranges):
     books = _books(spark, 137)
-    got = rows(paging.global_rank(books, "first_row_order", "rank", per_range), ["isbn", "rank"])
+    got = rows(paging.global_rank(books, "first_row_order", "rank", ranges), ["isbn", "rank"])
     expected = books.select("isbn", F.row_number().over(Window.orderBy("first_row_order")).alias("rank"))
     assert got == rows(expected)
 
 
+def test_rank_plan_does_not_grow_with_the_table(spark):
+    sizes = {len(plan_text(paging.global_rank(_books(spark, n), "first_row_order", "rank", 40))) // 100 for n in (10, 1000)}
+    assert len(sizes) == 1
+
+
 def _view(spark, n):
     books = _books(spark, n)
     return books.select(
@@ -38,7 +43,7 @@ def _view(spark, n):
 
 def test_pages_partition_the_books(spark):
     view = _view(spark, 45)
-    pages = paging.catalogue_pages(view, 8, rows_per_range=4)
+    pages = paging.catalogue_pages(view, 8, ranges=4)
     got = sorted((r.page, r.position) for r in pages.collect())
     assert got == [((i // 8) + 1, (i % 8) + 1) for i in range(45)]
     ordered = [r.isbn for r in view.orderBy("first_row_order").collect()]

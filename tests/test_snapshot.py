@@ -52,6 +52,6 @@ def test_export_round_trip_keeps_keys_and_nulls(spark, scratch):
         assert rows(back, ["isbn", "stock_initial", "stock_actuel"]) == rows(stock)
         assert back.groupBy("isbn").count().where("count > 1").count() == 0
     one = [f for d, _, fs in os.walk(os.path.join(scratch, "snap1")) for f in fs if f.endswith(".txt")]
-    with open(os.path.join(scratch, "snap1", "shard=0", one[0]), encoding="utf-8") as fh:
+    with open(os.path.join(scratch, "snap1", one[0]), encoding="utf-8") as fh:
         document = json.load(fh)
     assert document["é\"x"] == {"stock_initial": None, "stock_actuel": 4}

@@ -149,3 +149,122 @@ def test_intake_publishes_each_post_once(spark, scratch):
     assert {r.status for r in decisions.collect()} == {"accepted", "no_data"}
     value = json.loads(published.where(F.col("post_id") == 3).first().value)
     assert value["timestamp"] == "2026-01-05T08:00:03"
+
+
+def _expected_stock(spark, log, seed):
+    from biblioflow.operators.events import decode_events
+
+    return rows(stock.closing_stock(decode_events(spark.createDataFrame(log, LOG_SCHEMA)), seed))
+
+
+def _broker_messages(log, partitions=3):
+    """The made-up topic as a broker delivers it: keyed messages with an offset in each partition."""
+    ends, out = [0] * partitions, []
+    for _, payload, at in log:
+        event = json.loads(payload) if payload and payload != "{bad" else {}
+        key = event["isbn"].encode() if isinstance(event.get("isbn"), str) else None
+        partition = key[-1] % partitions if key else 0
+        out.append((key, payload.encode() if payload else None, "lending", partition, ends[partition], at))
+        ends[partition] += 1
+    return out
+
+
+BROKER_SCHEMA = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+
+
+def test_partitioned_topic_resumes_from_saved_positions(spark, scratch):
+    from biblioflow.plans.stream_jobs import partitioned_topic_stock
+
+    log, seed, topic, root = _log_rows(), _seed(spark), os.path.join(scratch, "broker"), os.path.join(scratch, "keeper")
+    messages = _broker_messages(log)
+    usable = [m for m in messages if m[0]]
+    found = []
+    # The second delivery repeats the first one's messages in new files; the third call finds nothing new.
+    for part in (messages[:50], messages, []):
+        if part:
+            spark.createDataFrame(part, BROKER_SCHEMA).write.mode("append").parquet(topic)
+        stream = spark.readStream.schema(BROKER_SCHEMA).parquet(topic)
+        found.append(rows(partitioned_topic_stock(stream, seed, root)))
+    assert found[1] == found[2]
+    assert [r[:3] for r in found[1]] == _expected_stock(spark, log, seed)
+    for isbn, _, _, partition, last, resumed in found[1]:
+        own = [m for m in usable if m[0].decode() == isbn]
+        assert (partition, last) == ((own[-1][3], own[-1][4]) if own else (None, None))
+        assert resumed == sum(m[0].decode() == isbn for m in messages[50:] if m[0])
+
+
+def test_new_consumer_takes_over_from_a_compacted_snapshot(spark, scratch):
+    from biblioflow.plans.stream_jobs import compact_snapshot, stock_after_handover
+
+    log, seed, topic = _log_rows(), _seed(spark), os.path.join(scratch, "whole")
+    _write_parts(spark, log, topic, 5)
+    stream = spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(topic)
+    first, snapshot, second = (os.path.join(scratch, name) for name in ("first", "snapshot", "second"))
+    stock_consumer.consume(stream.where("seq <= 60"), first, quarantine=False)
+    compact_snapshot(spark, first, seed, snapshot)
+    documents = {r.path: r.body for r in _documents(spark, snapshot)}
+    after = stock_consumer.read_positions(spark, f"{snapshot}/position")
+    assert after == {0: 60}
+    started = stock_consumer.run_consumer(stream, second, after=after)  # stopped after its first messages
+    while not any(p["numInputRows"] for p in started[0].recentProgress):
+        started[0].awaitTermination(0.2)
+    for query in started:
+        query.stop()
+    found = rows(stock_after_handover(stream, snapshot, second))
+    assert [r[:3] for r in found] == _expected_stock(spark, log, seed)
+    usable = [json.loads(p)["isbn"] for seq, p, _ in log if seq > 60 and p and p != "{bad"]
+    assert {r[0]: r[3] for r in found} == {r[0]: usable.count(r[0]) for r in found}
+    assert {r.path: r.body for r in _documents(spark, snapshot)} == documents
+
+
+def _documents(spark, snapshot):
+    from biblioflow.sources.stock_json import read_snapshot_files
+
+    return read_snapshot_files(spark, f"{snapshot}/documents").collect()
+
+
+def test_micro_batch_reads_only_the_chunks_it_touches(spark, scratch, monkeypatch):
+    at, paths = dt.datetime(2026, 1, 5), stock_consumer.ConsumerPaths(os.path.join(scratch, "chunks"))
+    span = stock.DEFAULT_CHUNK_SPAN
+    fold = stock_consumer.chunk_folder(paths)
+    seen = []
+    original = stock.chunk_summaries
+    monkeypatch.setattr(stock, "chunk_summaries", lambda events: seen.append({f.split("chunk=")[1].split("/")[0] for f in events.inputFiles()}) or original(events))
+    for batch_id, positions in enumerate([(1, span + 1), (span + 2, 2 * span), (3, 4)]):
+        log = [(seq, _payload("A", "retour", 1), at) for seq in positions]
+        fold(spark.createDataFrame(log, LOG_SCHEMA).selectExpr("0 AS partition", "*"), batch_id)
+    assert seen == [{"0", "1"}, {"1", "2"}, {"0"}]
+    assert rows(stock_consumer.current_stock(spark, paths.changes, _seed(spark).where("isbn = 'none'"))) == [("A", 0, 6)]
+
+
+def test_service_topic_feeds_the_stock_once(spark, scratch):
+    from biblioflow.streaming import service
+
+    at = dt.datetime(2026, 1, 5)
+    # Made-up posts and requests; at equal times posts apply first, then smaller ids.
+    posts = [(i, at + dt.timedelta(minutes=i % 5), json.dumps({"isbn": "AB"[i % 2], "action": ["pret", "retour"][i % 3 > 0], "login": "u", "quantite": 2})) for i in range(12)]
+    posts += [(50, at, "{bad"), (51, at, json.dumps({"isbn": "NEW", "action": "retour", "login": "u"}))]
+    requests = [(i, at + dt.timedelta(minutes=i % 4), ["emprunter", "retourner"][i % 2], "ABC"[i % 3], None) for i in range(10)]
+    books = spark.createDataFrame([("A", 3), ("B", 1), ("C", 0)], "isbn string, stock_actuel bigint")
+    seed, root = spark.createDataFrame([("A", 4, 3), ("B", 1, 1), ("S", 1, None)], "isbn string, stock_initial bigint, stock_actuel bigint"), os.path.join(scratch, "service")
+    schemas = {"posts": "post_id bigint, received_at timestamp, body string", "requests": "request_id bigint, requested_at timestamp, kind string, isbn string, login string"}
+    for k in range(3):  # two deliveries, then a restart that finds nothing new
+        for name, all_rows in (("posts", posts), ("requests", requests)):
+            part = all_rows[k::2] if k < 2 else []
+            if part:
+                spark.createDataFrame(part, schemas[name]).write.mode("append").parquet(os.path.join(scratch, name))
+        streams = [spark.readStream.schema(schemas[name]).parquet(os.path.join(scratch, name)) for name in schemas]
+        service.publish_service(*streams, books, root)
+        service.follow_topic(spark.readStream.schema(service.MESSAGE_SCHEMA).parquet(f"{root}/topic"), root)
+    events = [(sent, 0, i, json.loads(body)["isbn"], json.loads(body)["action"], json.loads(body).get("quantite", 1)) for i, sent, body in posts if body != "{bad"]
+    known = {"A": 3, "B": 1, "C": 0}
+    events += [(sent, 1, i, isbn, "pret" if kind == "emprunter" else "retour", 1) for i, sent, kind, isbn, _ in requests if kind == "retourner" or known[isbn] > 0]
+    start, expected = {"A": (4, 3), "B": (1, 1), "S": (1, None)}, []
+    for isbn in sorted({e[3] for e in events} | set(start)):
+        own = sorted(e for e in events if e[3] == isbn)
+        level = start.get(isbn, (0, 0))[1]
+        for *_, action, quantity in own:
+            level = max(level - quantity, 0) if action == "pret" else level + quantity
+        expected.append((isbn, start.get(isbn, (0, 0))[0], level, sum(e[1] == 0 for e in own), sum(e[1] == 1 for e in own)))
+    assert rows(service.service_stock(spark, root, seed)) == sorted(expected, key=repr)
+    assert spark.read.parquet(f"{root}/topic").count() == len(events)
