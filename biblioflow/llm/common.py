@@ -28,6 +28,16 @@ def bounded_sample(rows: DataFrame, class_column: str, key: Column, per_class: i
     return joined.where(draw < share).drop("_class", "count")
 
 
+def sampled_texts(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``documents`` (``doc_id``, ``text``) with one of ``ids``, stored for repeated passes.
+
+    ``ids`` is a bounded sample drawn before any text is read, so it is
+    broadcast and texts are only filtered, never shuffled.  Its other
+    columns are kept.
+    """
+    return stored(documents.select("doc_id", "text").join(F.broadcast(ids.distinct()), "doc_id"), "sample")
+
+
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new folder below the shared one for a table of this run."""
     return f"{shared_dir(spark)}/biblioflow/llm/{name}-{uuid.uuid4().hex[:12]}"

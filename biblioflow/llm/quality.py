@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from biblioflow.llm.common import bounded_sample, in_fold
+from biblioflow.llm.common import bounded_sample, in_fold, sampled_texts
 from biblioflow.llm.language_id import chunks
 from biblioflow.sources.tables import read_table
 
@@ -137,7 +137,7 @@ def learn_quality(
     used.  ``prior`` defaults to the share of positives among the labelled
     documents.  Without positives there is nothing to learn: None.
     """
-    known = documents.select("doc_id", "text").join(
+    known = documents.select("doc_id").join(
         labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("quality")), "doc_id"
     )
     sizes = {row["quality"]: row["count"] for row in known.groupBy("quality").count().collect()}
@@ -146,8 +146,9 @@ def learn_quality(
     if prior is None:
         prior = sizes[1] / sum(sizes.values()) if len(sizes) > 1 else DEFAULT_PRIOR
     positive = bounded_sample(known.where("quality = 1"), "quality", F.col("doc_id"), per_class)
-    unlabelled = bounded_sample(documents.select("doc_id", "text", F.lit(0).alias("kind")), "kind", F.col("doc_id"), per_class)
-    return fit_nonnegative_risk(_collected(_features_of(positive)), _collected(_features_of(unlabelled)), prior)
+    unlabelled = bounded_sample(documents.select("doc_id", F.lit(0).alias("kind")), "kind", F.col("doc_id"), per_class)
+    features = (_collected(_features_of(sampled_texts(documents, ids))) for ids in (positive, unlabelled))
+    return fit_nonnegative_risk(*features, prior)
 
 
 def quality(model: QualityModel | None):

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from biblioflow.llm.common import bounded_sample, in_fold
+from biblioflow.llm.common import bounded_sample, in_fold, sampled_texts
 from biblioflow.sources.tables import read_table
 
 TOXIC_FROM = 0.7
@@ -206,10 +206,11 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, per_class: int = 20_0
     further term counts half for a document, until a term explains less
     than the share ``support`` of them (at least one and a half documents).
     """
-    known = documents.select("doc_id", "text").join(
+    known = documents.select("doc_id").join(
         labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id"
     )
-    sample = bounded_sample(known.where("text IS NOT NULL"), "toxic", F.col("doc_id"), per_class)
+    ids = bounded_sample(known, "toxic", F.col("doc_id"), per_class)
+    sample = sampled_texts(documents, ids).where("text IS NOT NULL")
     n_toxic = sample.where("toxic = 1").count()
     if not n_toxic:
         return Lexicon()

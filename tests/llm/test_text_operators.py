@@ -200,3 +200,15 @@ def test_index_entries_of_any_size_connect_just_their_own_sets(spark, monkeypatc
         for _ in keys:
             reached |= {end for pair in pairs if {pair.a, pair.b} & reached for end in (pair.a, pair.b)}
         assert reached == set(keys)
+
+
+def test_training_sample_is_drawn_before_texts_are_read(spark):
+    from biblioflow.llm.common import bounded_sample, sampled_texts
+
+    documents = _frame(spark, [f"text {i}" for i in range(2000)]).repartition(4)
+    ids = bounded_sample(documents.selectExpr("doc_id", "doc_id % 10 = 0 AS kind"), "kind", F.col("doc_id"), 100)
+    sizes = {r.kind: r["count"] for r in ids.groupBy("kind").count().collect()}
+    assert 60 < sizes[True] < 140 and 60 < sizes[False] < 140
+    found = sampled_texts(documents, ids)
+    assert sorted(r.text for r in found.collect()) == sorted(f"text {r.doc_id}" for r in ids.collect())
+    assert sampled_texts(documents, ids.limit(0)).count() == 0
