@@ -1,8 +1,7 @@
 """Lending events: decoding logged messages, rejecting unusable ones,
 validating posted bodies and admitting borrow and return requests.
 
-All functions are row-level, so they work on batch and streaming
-DataFrames alike.
+All functions work on batch and streaming DataFrames alike.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from biblioflow.functions import (
     utc_timestamp_from_text,
 )
 from biblioflow.functions.json import is_empty_object_text
+from biblioflow.operators.joins import lookup_join, stream_lookup_join
 
 # Fields every posted event must carry, in the order failures are listed.
 REQUIRED_FIELDS = ("isbn", "action", "login")
@@ -199,7 +199,10 @@ def admit_requests(requests: DataFrame, books: DataFrame, keep: tuple[str, ...]
     extra = [c for c in keep if c not in ("request_id", "requested_at", "kind", "login")]
     reqs = requests.select("request_id", "requested_at", "kind", "login", *extra, lookup.alias("_lookup"))
     view = books.select(F.col("isbn").alias("_lookup"), F.col("stock_actuel").alias("_stock"), F.lit(True).alias("_known"))
-    judged = reqs.join(view, "_lookup", "left")
+    if requests.isStreaming:
+        judged = stream_lookup_join(reqs, view, "_lookup")
+    else:
+        judged = lookup_join(reqs, view, "_lookup", "left")
     known = F.coalesce(F.col("_known"), F.lit(False))
     status = (
         F.when(~kind.isin(BORROW, RETURN), F.lit("unknown_kind"))

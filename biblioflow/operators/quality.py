@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biblioflow.functions import strict_date, strict_int, strip_ws
+from biblioflow.operators.joins import lookup_join
 
 CHECKS = ("duplicate_isbns", "dates", "copy_counts")
 
@@ -28,14 +29,14 @@ def duplicate_isbn_rows(raw: DataFrame) -> DataFrame:
     """Every row whose stored ISBN occurs in two rows or more, first occurrence included.
 
     Counts are aggregated first and joined back, instead of a window over
-    the ISBN: a window would put all rows of a very popular ISBN in one
-    task, while the join lets adaptive execution split that key.
+    the ISBN: a window would put all rows of a very popular ISBN, or all
+    rows without one, in one task, while the join splits such keys off.
     """
-    counts = isbn_counts(raw).where(F.col("n_rows") > 1)
-    rows = raw.select("row_order", "isbn", _missing_is_one_value(F.col("isbn")).alias("isbn_key"))
-    return rows.join(counts, rows.isbn_key.eqNullSafe(counts.isbn_key), "inner").select(
-        rows.row_order, rows.isbn, counts.n_rows
-    )
+    # Missing ISBNs are a key like any other here, told apart by the sign in front.
+    key = lambda isbn: F.coalesce(F.concat(F.lit("="), isbn), F.lit("")).alias("_key")
+    counts = isbn_counts(raw).where(F.col("n_rows") > 1).select(key(F.col("isbn_key")), "n_rows")
+    rows = raw.select("row_order", "isbn", key(_missing_is_one_value(F.col("isbn"))))
+    return lookup_join(rows, counts, "_key").select("row_order", "isbn", "n_rows")
 
 
 def cell_flags(raw: DataFrame) -> DataFrame:

@@ -61,12 +61,13 @@ def scan_messages(log: DataFrame) -> DataFrame:
 def publish(events: DataFrame, path: str, order: str) -> None:
     """Publish ``key, value`` rows under ``path``, replacing what was there.
 
-    Rows are hash-partitioned by key and sorted by ``order`` within each
-    key, as a keyed topic delivers them.
+    Rows are dealt out by ranges of key and ``order`` and sorted so, as a
+    keyed topic delivers them: one key's events follow each other over
+    consecutive files, however many there are.
     """
     (
         events.select("key", "value", order)
-        .repartition("key")
+        .repartitionByRange("key", order)
         .sortWithinPartitions("key", order)
         .write.mode("overwrite")
         .parquet(path)
@@ -74,9 +75,10 @@ def publish(events: DataFrame, path: str, order: str) -> None:
 
 
 def publish_kafka(events: DataFrame, servers: str, topic: str = TOPIC) -> None:
-    """Publish ``key, value`` rows to a Kafka topic (needs the Kafka connector)."""
+    """Publish ``key, value`` rows, and their ``headers`` if any, to a Kafka topic (needs the Kafka connector)."""
+    headers = [name for name in events.columns if name == "headers"]
     (
-        events.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+        events.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), *headers)
         .write.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("topic", topic)

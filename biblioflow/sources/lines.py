@@ -4,9 +4,10 @@ Spark's text source splits large files across tasks and carries no line
 numbers.  Lines are numbered without gathering a file in one task: every
 row gets ``monotonically_increasing_id()`` at the scan (consecutive within
 a file split), splits are counted, and each split is shifted by the lines
-of the earlier splits of its file.  Only the per-split counts (one row per
-split) are joined back, broadcast when the number of splits, bounded at
-planning time, is small.
+of the earlier splits of its file.  The scan is stored once, so counts and
+lines come from the same cut into splits.  Only the per-split counts (one
+row per split) are joined back, broadcast when the number of splits,
+bounded at planning time, is small.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from urllib.parse import urlparse
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from biblioflow.config import BROADCAST_MAX_ROWS
+from biblioflow.config import BROADCAST_MAX_ROWS, run_dir
 
 
 def decoded_path(file_path: Column) -> Column:
@@ -78,7 +79,10 @@ def read_lines(spark: SparkSession, root: str, pattern: str | None = None) -> Da
         F.monotonically_increasing_id().alias("_rid"),
         F.col("value"),
     )
-    splits = scan.groupBy("_file", "_block").agg(F.min("_rid").alias("_first"), F.count("*").alias("_n"))
+    path = run_dir(spark, "lines")
+    scan.write.parquet(path)
+    stored = spark.read.parquet(path)
+    splits = stored.groupBy("_file", "_block").agg(F.min("_rid").alias("_first"), F.count("*").alias("_n"))
     before = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
         "_file", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")
@@ -86,7 +90,7 @@ def read_lines(spark: SparkSession, root: str, pattern: str | None = None) -> Da
     # One offset row per file split: broadcast when the split count is provably small.
     if split_bound(scan) <= BROADCAST_MAX_ROWS:
         offsets = F.broadcast(offsets)
-    numbered = scan.join(offsets, ["_file", "_block"])
+    numbered = stored.join(offsets, ["_file", "_block"])
     return numbered.select(
         relative_path(F.col("_file"), root).alias("file_name"),
         (F.col("_before") + F.col("_rid") - F.col("_first") + 1).cast("int").alias("line_no"),

@@ -10,55 +10,45 @@ or request is published twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from biblioflow.operators.events import admit_requests, events_as_json, intake
 from biblioflow.sources.event_log import publish
 
 
-def _decisions_and_events(decisions_path: str, published_path: str, to_events, order: str):
+def _decisions_and_events(root: str, decide: Callable[[DataFrame], DataFrame], to_events: Callable[[DataFrame], DataFrame], order: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        received = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        decided = decide(received).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            batch.write.mode("overwrite").parquet(f"{decisions_path}/batch_id={batch_id}")
-            publish(to_events(batch), f"{published_path}/batch_id={batch_id}", order)
+            decided.write.mode("overwrite").parquet(f"{root}/decisions/batch_id={batch_id}")
+            publish(to_events(decided.where("status = 'accepted'")), f"{root}/published/batch_id={batch_id}", order)
         finally:
-            batch.unpersist()
+            decided.unpersist()
+            received.unpersist()
 
     return write
 
 
+def _start(stream: DataFrame, write, checkpoint: str, available_now: bool):
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 def start_event_intake(posts: DataFrame, root: str, available_now: bool = True):
     """Validate, stamp and publish posted bodies (``post_id, received_at, body``) as a stream."""
-    decided = intake(posts)
-    def to_events(batch: DataFrame) -> DataFrame:
-        return batch.where(F.col("status") == "accepted").select("key", "value", "post_id")
-
-    writer = (
-        decided.writeStream.foreachBatch(
-            _decisions_and_events(f"{root}/decisions", f"{root}/published", to_events, "post_id")
-        )
-        .option("checkpointLocation", f"{root}/checkpoints/intake")
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    write = _decisions_and_events(root, intake, lambda accepted: accepted, "post_id")
+    return _start(posts, write, f"{root}/checkpoints/intake", available_now)
 
 
 def start_request_admission(requests: DataFrame, books: DataFrame, root: str, available_now: bool = True):
-    """Judge borrow and return requests against a fixed book view and publish accepted events."""
-    judged = admit_requests(requests, books)
-    def to_events(batch: DataFrame) -> DataFrame:
-        return events_as_json(batch.where(F.col("status") == "accepted")).select("key", "value", "request_id")
+    """Judge borrow and return requests against a fixed book view and publish accepted events.
 
-    writer = (
-        judged.writeStream.foreachBatch(
-            _decisions_and_events(f"{root}/decisions", f"{root}/published", to_events, "request_id")
-        )
-        .option("checkpointLocation", f"{root}/checkpoints/requests")
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    Each micro-batch is joined to the books on its own, so a book that many
+    requests name is split off and its requests stay where they are.
+    """
+    write = _decisions_and_events(root, lambda batch: admit_requests(batch, books), events_as_json, "request_id")
+    return _start(requests, write, f"{root}/checkpoints/requests", available_now)
