@@ -10,6 +10,7 @@ are the word's tokens.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import re
@@ -29,8 +30,9 @@ from biblioflow.sources.tables import read_table
 VOCABULARY_FILE = "byte_bpe_50k.json"
 #: White space as Unicode defines it (Python's own class holds more).
 SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Words and arcs that a task remembers.
+#: Words and arcs that a task remembers, and the longest word among them.
 REMEMBERED = 300_000
+REMEMBERED_LENGTH = 64
 REMEMBERED_ARCS = 500_000
 #: Tokens in one output batch.
 BATCH_TOKENS = 2_000_000
@@ -192,13 +194,14 @@ class TokenizationAutomaton:
         return word_pattern(0xFFFF if short else sys.maxunicode).findall(text)
 
     def _learn(self, words: set[str]) -> None:
-        """Remember the tokens of ``words``."""
+        """Remember the tokens of ``words``, except for very long ones."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
         if len(self.arcs) > REMEMBERED_ARCS:
             self.arcs.clear()
         for word in words:
-            self.known[word] = self.encode_word(word.encode("utf-8", "replace"))
+            if len(word) <= REMEMBERED_LENGTH:
+                self.known[word] = self.encode_word(word.encode("utf-8", "replace"))
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a whole text; the text of a special token is that token."""
@@ -270,13 +273,30 @@ def read_vocabulary(folder: str | None = None) -> str:
         return file.read()
 
 
+def round_trip_digests(documents: DataFrame, vocabulary: str) -> DataFrame:
+    """``doc_id``, ``n_tokens``, and SHA-256 digests of the token ids (decimal, joined by commas) and of the text they decode to.
+
+    Encodes and decodes in one pass, so token ids never leave their task.
+    Null and empty texts have no tokens.
+    """
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = compiled(vocabulary)
+        for batch in batches:
+            sizes, of_ids, of_texts = [], [], []
+            for text in batch["text"]:
+                ids = automaton.encode(text.as_py() or "")
+                sizes.append(len(ids))
+                of_ids.append(hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest())
+                of_texts.append(hashlib.sha256(automaton.decode(ids).encode()).hexdigest())
+            columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_texts, pa.string())]
+            yield pa.record_batch(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return documents.select("doc_id", "text").mapInArrow(digest, schema)
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the tokens and the decoded text of every document."""
-    vocabulary = read_vocabulary()
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), vocabulary)
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decoded_text(vocabulary)("ids"), 256).alias("decoded_sha256"),
-    )
+    return round_trip_digests(read_table(spark, data_dir, "documents"), read_vocabulary())

@@ -212,3 +212,12 @@ def test_training_sample_is_drawn_before_texts_are_read(spark):
     found = sampled_texts(documents, ids)
     assert sorted(r.text for r in found.collect()) == sorted(f"text {r.doc_id}" for r in ids.collect())
     assert sampled_texts(documents, ids.limit(0)).count() == 0
+
+
+def test_digests_equal_those_of_separate_encoding_and_decoding(spark, vocabulary):
+    documents = _frame(spark, [*ODD, _prose(3, ENGLISH, 50), "y" * 200])
+    encoded = bpe.encode_texts(documents, vocabulary)
+    joined = F.array_join(F.col("ids").cast("array<string>"), ",")
+    expected = encoded.select("doc_id", F.size("ids"), F.sha2(joined, 256), F.sha2(bpe.decoded_text(vocabulary)("ids"), 256))
+    found = bpe.round_trip_digests(documents, vocabulary)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
