@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from biblioflow.config import broadcast_if_small, stored_once, stream_dir
+from biblioflow.config import broadcast_if_small, job_dir, stored_once, stream_dir
 from biblioflow.plans import inputs
 from biblioflow.sources import stock_json
 from biblioflow.sources.tables import read_table, read_table_stream
-from biblioflow.streaming import service, stock_consumer
+from biblioflow.streaming import archive, service, stock_consumer
 from biblioflow.streaming.intake import start_event_intake, start_request_admission
 from biblioflow.streaming.runner import read_batches, read_stored, run_available
 from biblioflow.streaming.scan import start_topic_scan
@@ -38,6 +38,13 @@ def event_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stored(spark, f"{root}/messages", "seq BIGINT, key STRING, value STRING, logged_at TIMESTAMP")
 
 
+def event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every message of the topic with its reader's login replaced by a pseudonym."""
+    secret = archive.kept_secret(spark, job_dir(spark, data_dir, "event_archive_secret"))
+    root = job_root(spark, data_dir, "event_archive", "lending_events")
+    return archive.archive_topic(read_table_stream(spark, data_dir, "lending_events"), root, secret)
+
+
 def event_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, stamp and publish posted events; returns the decision on every post."""
     root = job_root(spark, data_dir, "event_intake", "event_posts")
