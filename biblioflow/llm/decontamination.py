@@ -6,8 +6,9 @@ its lists are cut into blocks that know their largest impact.  Every document is
 into overlapping passages, each of which is a query: a passage whose best
 possible score stays below the threshold is left at once, and the others
 walk the lists by the block-max WAND rule and retrieve every item at or
-above the threshold.  An item counts as leaked if the passage also repeats
-word runs of its question and of its answer.
+above the threshold.  An item longer than a passage is indexed in parts
+that overlap, and any of them retrieves it.  An item counts as leaked if the
+text there also repeats word runs of its question and of its answer.
 """
 
 from __future__ import annotations
@@ -67,9 +68,14 @@ class BenchmarkIndex:
         self.ids = [item for item, _ in items]
         self.texts = [text for _, text in items]
         self.numbers: dict[str, int] = {}
-        pairs = []
-        for text in self.texts:
-            pairs.append(self.pairs(np.array([self.numbers.setdefault(w, len(self.numbers)) for w in words_of(text)], dtype=np.int64)))
+        pairs: list[np.ndarray] = []
+        #: The item of each indexed part.
+        self.item_of: list[int] = []
+        for item, text in enumerate(self.texts):
+            held = self.pairs(np.array([self.numbers.setdefault(w, len(self.numbers)) for w in words_of(text)], dtype=np.int64))
+            for start in range(0, max(1, len(held) + 1 - STRIDE) if len(held) >= PASSAGE else 1, STRIDE):
+                pairs.append(held[start : start + PASSAGE - 1])
+                self.item_of.append(item)
         lengths = np.array([len(held) for held in pairs], dtype=np.int64)
         codes, owners = np.concatenate([np.zeros(0, np.int64), *pairs]), np.repeat(np.arange(len(pairs)), lengths)
         order = np.lexsort((owners, codes))
@@ -107,7 +113,7 @@ class BenchmarkIndex:
         return self.block_starts[term] + (at - self.starts[term]) // BLOCK
 
     def retrieve(self, terms: list[int]) -> list[tuple[int, float]]:
-        """Every item whose score for the distinct ``terms`` is at least the threshold."""
+        """Every part of an item whose score for the distinct ``terms`` is at least the threshold."""
         place = {term: self.starts[term] for term in terms}
         found = []
         while True:
@@ -136,6 +142,13 @@ class BenchmarkIndex:
             for term in lists:
                 place[term] = bisect_left(self.items, following, at[term], self.ends[term])
 
+    @staticmethod
+    def _repeated(item: list[str], near: list[str]) -> float | None:
+        """Share of an item's word runs that ``near`` repeats, or None if it lacks the question or the answer."""
+        held = runs(near)
+        shares = [len(part & held) / len(part) for part in map(runs, question_and_answer(item)) if part]
+        return sum(shares) / len(shares) if min(shares) >= REPEATED else None
+
     def leaks(self, text: str) -> list[tuple[int, float, float, int, int]]:
         """Item, best score, share repeated, and first and last word of its passage, for each leaked item."""
         words = words_of(text)
@@ -148,18 +161,23 @@ class BenchmarkIndex:
         starts = np.arange(0, max(1, len(words) - PASSAGE + STRIDE), STRIDE)
         ends = np.minimum(starts + PASSAGE, len(terms))
         best: dict[int, tuple[float, float, int, int]] = {}
+        judged: dict[tuple[int, int], float | None] = {}
         for start, end in zip(*(x[possible[ends] - possible[starts] >= RETRIEVED - 1e-9].tolist() for x in (starts, ends))):
             query = sorted(set(terms[start:end].tolist()) - {-1})
             if self.most[query].sum() < RETRIEVED:
                 continue
-            # An item may begin before the passage or end after it.
-            for number, score in self.retrieve(query):
+            for part, score in self.retrieve(query):
+                number = self.item_of[part]
                 item = words_of(self.texts[number])
+                # An item may begin before the passage or end after it.  Passages within a long item are judged together.
                 reach = len(item)
-                near = runs(words[max(0, start - reach) : end + reach])
-                shares = [len(part & near) / len(part) for part in map(runs, question_and_answer(item)) if part]
-                if min(shares) >= REPEATED and score > best.get(number, (0.0,))[0]:
-                    best[number] = (score, sum(shares) / len(shares), start, end - 1)
+                first = start if reach <= PASSAGE else start // reach * reach
+                if (number, first) not in judged:
+                    last = end if reach <= PASSAGE else first + reach + PASSAGE
+                    judged[number, first] = self._repeated(item, words[max(0, first - reach) : last + reach])
+                repeated = judged[number, first]
+                if repeated is not None and score > best.get(number, (0.0,))[0]:
+                    best[number] = (score, repeated, start, end - 1)
         return [(self.ids[number], *rest) for number, rest in sorted(best.items())]
 
 

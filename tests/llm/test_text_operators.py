@@ -120,6 +120,17 @@ def test_benchmark_items_are_found_in_any_passage(spark):
     assert decontamination.benchmark_leaks(_frame(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_longer_than_a_passage(spark):
+    names = [f"w{i}" for i in range(900)]
+    items = [(size, _prose(size, names, size)) for size in (95, 96, 97, 144, 230, 260, 400, 2000)]
+    texts = [f"{_prose(50 + i, names, 40 + 7 * i)} {text} {_prose(90 + i, names, 60)}" for i, (_, text) in enumerate(items)]
+    # Only the question of a long item, and unrelated text.
+    texts += [" ".join(items[-1][1].split()[:1200]), _prose(7, names, 3000)]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    found = decontamination.benchmark_leaks(_frame(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, size) for i, (size, _) in enumerate(items)]
+
+
 def test_benchmark_of_many_parts_gives_the_rows_of_one(spark):
     names = [f"w{i}" for i in range(40)]
     items = [(i % 20, _prose(i % 20, names, 30)) for i in range(23)]
