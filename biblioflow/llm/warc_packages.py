@@ -1,7 +1,7 @@
 """Web archives inside ZIP packages: writing them, and reading records in place.
 
-A package stores one WARC file of separately compressed records and an
-index of where each record lies.  Nothing is extracted to read it: the
+A package stores WARC files of separately compressed records and an index
+of where each record lies, one CDXJ line each.  Nothing is extracted to read it: the
 ZIP directory at the end of the file (in its ZIP64 form where sizes ask
 for it) locates the stored members, the index locates the records, and
 each record is one range read.  Files are reached through ``pyarrow.fs``,
@@ -11,13 +11,18 @@ so packages may lie in any store it supports.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import json
+import re
 import struct
 import uuid
 import zipfile
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import UTC, datetime
+from itertools import groupby
 
 import pyarrow as pa
 from pyarrow import fs
@@ -28,7 +33,9 @@ from biblioflow.config import broadcast_if_small
 from biblioflow.llm.common import fresh_folder, stored
 from biblioflow.sources.tables import read_table
 
-ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.cdx"
+ARCHIVES, ARCHIVE, INDEX = "archive/", "data.warc.gz", "indexes/index.cdxj"
+#: Index members of packages, by whatever tool wrote them.
+INDEXES = re.compile(r"indexes/.*\.cdxj?(\.gz)?")
 #: A package is closed after this many stored bytes.
 PACKAGE_BYTES = 64_000_000
 #: Payload bytes in one batch of read records.
@@ -45,7 +52,7 @@ def payload_digest(payload: bytes) -> str:
 
 
 def warc_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
-    """One compressed record; a revisit keeps the HTTP head and leaves the payload out."""
+    """One compressed record, dated now; a revisit keeps the HTTP head and leaves the payload out."""
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = head + payload if refers_to is None else head
     target = "".join(char for char in url or "" if char not in "\r\n")
@@ -53,6 +60,7 @@ def warc_record(page_id: int, url: str | None, payload: bytes, refers_to: int |
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
         f"WARC-Record-ID: <{PAGE_URN}{page_id}>",
+        f"WARC-Date: {datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}",
         f"WARC-Target-URI: {target}",
         f"WARC-Payload-Digest: sha1:{payload_digest(payload)}",
         "Content-Type: application/http; msgtype=response",
@@ -66,23 +74,30 @@ def warc_record(page_id: int, url: str | None, payload: bytes, refers_to: int |
 
 
 def parse_record(data: bytes) -> dict:
-    """Page, type, target, payload and digest of one compressed record; a response's digest is checked."""
+    """Page, type, target, payload and digest of one compressed record; a response's digest is checked.
+
+    Records of other tools name no page, so their ``page_id`` is None.
+    """
     head, _, rest = zlib.decompress(data, wbits=31).partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode("utf-8", "surrogatepass").split("\r\n")[1:])
+    fields = dict(re.split(": *", line, maxsplit=1) for line in head.decode("utf-8", "surrogatepass").split("\r\n")[1:])
     http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    size = int(http.rpartition(b"Content-Length: ")[2])
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
+    declared = re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)
     response = fields["WARC-Type"] == "response"
-    if response and (len(payload) != size or payload_digest(payload) != digest):
+    kind, _, digest = fields.get("WARC-Payload-Digest", "").rpartition(":")
+    if response and kind == "sha1" and payload_digest(payload) != digest:
         raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
-    page_of = lambda name: int(fields[name].strip("<>").removeprefix(PAGE_URN)) if name in fields else None
+
+    def page_of(name: str) -> int | None:
+        urn = fields.get(name, "").strip("<>")
+        return int(urn.removeprefix(PAGE_URN)) if urn.startswith(PAGE_URN) else None
+
     return {
         "page_id": page_of("WARC-Record-ID"),
-        "url": fields["WARC-Target-URI"],
+        "url": fields.get("WARC-Target-URI"),
         "record_type": fields["WARC-Type"],
         "refers_to": page_of("WARC-Refers-To"),
-        "payload_bytes": size,
-        "payload_digest": digest,
+        "payload_bytes": len(payload) if response else int(declared[1]) if declared else None,
+        "payload_digest": digest or None,
         "payload": payload if response else None,
     }
 
@@ -129,22 +144,45 @@ def package_members(file: pa.NativeFile) -> dict[str, Member]:
     return members
 
 
+def indexed_places(file: pa.NativeFile, members: dict[str, Member]) -> list[tuple[str, int, int]]:
+    """Archive, offset and length of every record that the package's indexes list, in archive order."""
+    places = set()
+    for name, member in members.items():
+        if INDEXES.fullmatch(name):
+            if not member.stored:
+                raise ValueError(f"{name} must be stored, not compressed")
+            lines = file.read_at(member.size, member.start)
+            for line in (gzip.decompress(lines) if name.endswith(".gz") else lines).decode().split("\n"):
+                if line.strip() and not line.startswith("!"):  # the latter describe the index itself
+                    entry = json.loads(line.split(" ", 2)[2])
+                    places.add((ARCHIVES + entry["filename"], int(entry["offset"]), int(entry["length"])))
+    return sorted(places)
+
+
 def package_records(file: pa.NativeFile) -> Iterator[dict]:
-    """Every record of a package in archive order, read by ranges."""
+    """Every indexed record of a package in archive order, read by ranges."""
     members = package_members(file)
-    archive, index = members[ARCHIVE], members[INDEX]
-    if not (archive.stored and index.stored):
-        raise ValueError("members must be stored, not compressed")
-    places = [tuple(map(int, line.split())) for line in file.read_at(index.size, index.start).decode().splitlines()]
-    first = 0
-    while first < len(places):
-        last, begin = first, places[first][1]
-        while last + 1 < len(places) and places[last + 1][1] + places[last + 1][2] - begin <= RANGE_BYTES:
-            last += 1
-        data = file.read_at(places[last][1] + places[last][2] - begin, archive.start + begin)
-        for _, offset, size in places[first : last + 1]:
-            yield parse_record(data[offset - begin : offset - begin + size])
-        first = last + 1
+    for name, own in groupby(indexed_places(file, members), key=lambda place: place[0]):
+        archive, places = members[name], [place[1:] for place in own]
+        if not archive.stored:
+            raise ValueError(f"{name} must be stored, not compressed")
+        first = 0
+        while first < len(places):
+            last, begin = first, places[first][0]
+            while last + 1 < len(places) and sum(places[last + 1]) - begin <= RANGE_BYTES:
+                last += 1
+            data = file.read_at(sum(places[last]) - begin, archive.start + begin)
+            for offset, size in places[first : last + 1]:
+                yield parse_record(data[offset - begin : offset - begin + size])
+            first = last + 1
+
+
+def index_line(url: str | None, offset: int, length: int) -> str:
+    """A CDXJ line: the address with its host reversed, the time, and where the record lies."""
+    host, slash, path = re.sub("^[^:/]*://", "", url or "").partition("/")
+    key = re.sub(r"[\s!]", "", ",".join(reversed(host.lower().split("."))) + ")" + slash + path)
+    place = {"url": url or "", "offset": str(offset), "length": str(length), "filename": ARCHIVE}
+    return f"{key} {datetime.now(UTC):%Y%m%d%H%M%S} {json.dumps(place)}\n"
 
 
 class PackageWriter:
@@ -156,18 +194,18 @@ class PackageWriter:
         store.create_dir(path.rpartition("/")[0])
         self.file = store.open_output_stream(path)
         self.zip = zipfile.ZipFile(self.file, "w", zipfile.ZIP_STORED)
-        self.archive = self.zip.open(ARCHIVE, "w", force_zip64=True)
+        self.archive = self.zip.open(ARCHIVES + ARCHIVE, "w", force_zip64=True)
         self.index: list[str] = []
         self.size = 0
 
-    def add(self, page_id: int, record: bytes) -> None:
+    def add(self, url: str | None, record: bytes) -> None:
         self.archive.write(record)
-        self.index.append(f"{page_id} {self.size} {len(record)}\n")
+        self.index.append(index_line(url, self.size, len(record)))
         self.size += len(record)
 
     def close(self) -> tuple[str, int]:
         self.archive.close()
-        self.zip.writestr(INDEX, "".join(self.index))
+        self.zip.writestr(INDEX, "".join(sorted(self.index)))
         self.zip.close()
         self.file.close()
         return self.path, len(self.index)
@@ -185,7 +223,7 @@ def write_packages(pages: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for row in zip(*(batch[name].to_pylist() for name in ("page_id", "url", "html", "refers_to"))):
                 writer = writer or PackageWriter(folder)
-                writer.add(row[0], warc_record(row[0], row[1], (row[2] or "").encode("utf-8", "surrogatepass"), row[3]))
+                writer.add(row[1], warc_record(row[0], row[1], (row[2] or "").encode("utf-8", "surrogatepass"), row[3]))
                 if writer.size >= PACKAGE_BYTES:
                     done.append(writer.close())
                     writer = None
@@ -222,7 +260,8 @@ def read_packages(packages: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(held, schema=RECORD_SCHEMA)
 
     schema = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
-    return packages.select("path").repartition("path").mapInArrow(read, schema)
+    # One task a package: a number keeps Spark from merging the few short paths into one task.
+    return packages.select("path").repartition(max(1, packages.count()), "path").mapInArrow(read, schema)
 
 
 def with_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:

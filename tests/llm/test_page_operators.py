@@ -1,18 +1,26 @@
 """Archives, address verdicts and neighbours on small made-up tables."""
 
+import base64
+import gzip
+import hashlib
 import io
+import json
 import math
+import os
 import random
+import re
 import zipfile
+import zlib
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from biblioflow.llm import nearest_neighbours, url_filter, warc_packages
 from biblioflow.llm.common import fresh_folder
 
 
 def test_archived_pages_come_back_whole(spark):
-    pages = [(1, "http://a/x\r\ny", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "u", None), (4, "u", ""), (5, "u", "x" * 100_000), (6, "u", "a\r\n\r\nb")]
+    pages = [(1, "http://a/x\r\n{y", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "u", None), (4, "u", ""), (5, "u", "x" * 100_000), (6, "u", "a\r\n\r\nb")]
     frame = spark.createDataFrame(pages, "page_id bigint, url string, html string")
     packages = warc_packages.write_packages(warc_packages.with_revisits(frame), fresh_folder(spark, "test"))
     found = {r.page_id: r for r in warc_packages.read_packages(packages).collect()}
@@ -65,3 +73,38 @@ def test_neighbours_agree_with_all_distances(spark):
         hits += len({i for _, i in exact} & {i for _, i, _ in own})
     assert hits >= 0.9 * 10 * len(asked) and len(found) == 10 * len(asked)
     assert nearest_neighbours.nearest_neighbours(frame.limit(0), frame).count() == 0
+
+
+def test_package_of_another_tool(spark):
+    def record(number, body):
+        # A made-up record, as crawlers write them.
+        http = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n" + body
+        digest = base64.b32encode(hashlib.sha1(body).digest()).decode()
+        head = f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:{number}>\r\nWARC-Date: 2026-01-05T00:00:00Z\r\nWARC-Target-URI: http://a.org/{number}\r\n"
+        return gzip.compress(f"{head}WARC-Payload-Digest: sha1:{digest}\r\nContent-Length: {len(http)}\r\n\r\n".encode() + http + b"\r\n\r\n")
+
+    folder = fresh_folder(spark, "foreign")
+    os.makedirs(folder)
+    lines = ["!meta 0 {}"]
+    with zipfile.ZipFile(f"{folder}/other.wacz", "w", zipfile.ZIP_STORED) as package:
+        for name in ("a.warc.gz", "b.warc.gz"):
+            records = [record(f"{name[0]}{i}", b"page %d" % i * 50) for i in range(4)]
+            package.writestr(f"archive/{name}", b"".join(records))
+            for i, one in enumerate(records):
+                place = {"url": "x", "offset": sum(map(len, records[:i])), "length": len(one), "filename": name, "status": "200"}
+                lines.append(f"org,a)/{i} 20260105000000 {json.dumps(place)}")
+        package.writestr("datapackage.json", "{}")
+        package.writestr("indexes/index.cdx.gz", gzip.compress("\n".join(lines).encode()))
+    paths = spark.createDataFrame([(f"{folder}/other.wacz",)], "path string")
+    found = warc_packages.read_packages(paths).collect()
+    assert sorted((r.url, bytes(r.payload)) for r in found) == sorted((f"http://a.org/{n}{i}", b"page %d" % i * 50) for n in "ab" for i in range(4))
+    assert {r.page_id for r in found} == {None}
+
+
+def test_packages_are_read_by_several_tasks_and_records_are_dated(spark, monkeypatch):
+    pages = spark.createDataFrame([(i, f"http://h{i}.org/x", "y" * 900 + str(i)) for i in range(60)], "page_id long, url string, html string").repartition(6)
+    packages = warc_packages.write_packages(warc_packages.with_revisits(pages), fresh_folder(spark, "several"))
+    read = warc_packages.read_packages(packages)
+    assert read.count() == 60 and read.select(F.spark_partition_id()).distinct().count() > 1
+    record = zlib.decompress(warc_packages.warc_record(1, None, b"", None), wbits=31)
+    assert re.search(rb"\r\nWARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", record)
