@@ -13,7 +13,8 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from biblioflow.plans import book_jobs, catalogue_jobs, stock_jobs, stream_jobs, text_jobs
+from biblioflow.plans import book_jobs, catalogue_jobs, circulation_jobs, stock_jobs, stream_jobs, text_jobs
+
 
 def _is_job(fn) -> bool:
     """A job is a function of (spark, data_dir) whose other parameters all have defaults."""
@@ -26,7 +27,7 @@ def _is_job(fn) -> bool:
 
 JOBS = {
     name: fn
-    for module in (catalogue_jobs, book_jobs, stock_jobs, stream_jobs, text_jobs)
+    for module in (catalogue_jobs, book_jobs, circulation_jobs, stock_jobs, stream_jobs, text_jobs)
     for name, fn in vars(module).items()
     if not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__ and _is_job(fn)
 }
