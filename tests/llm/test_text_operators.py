@@ -174,9 +174,38 @@ def test_language_model_learns_from_whole_texts(spark, vocabulary):
     texts = [" the ".join(names * 12), *(_prose(i, ENGLISH, 60) for i in range(5))]
     texts[0] += " the " + " the ".join(["zebra", "quartz", "violin", "jacket", "oxygen", "python"])
     training = _frame(spark, texts)
-    model = lm_scoring.learn_model(training, lm_scoring.count_words(training), len(texts), vocabulary)
+    model = lm_scoring.learn_model(training, lm_scoring.count_words(training), len(texts), vocabulary, {"the": 77})
     used = {token for text in texts for token in lm_scoring.subwords_of(vocabulary).of_text(text.split())[0].tolist()}
-    assert lm_scoring.CLASSES - 2 not in model.classes[sorted(used)]
+    strange = {lm_scoring.CLASSES - 2, lm_scoring.BEGINNING * lm_scoring.MEMBERS - 1}
+    assert not strange & set(model.classes[sorted(used)].tolist())
+
+
+def test_chances_of_all_texts_add_up_to_one():
+    # Subwords: 0 and 1 begin words, 2 and 3 continue them, 4 ends a text.
+    members, half = lm_scoring.MEMBERS, lm_scoring.BEGINNING * lm_scoring.MEMBERS
+    classes, begins = np.array([half, half, 0, members, lm_scoring.CLASSES - 1]), np.array([True, True, False, False, True])
+    # The word spelled 0 may be drawn whole, and so may 1 2; each occurs five times among other words.
+    in_class, held = lm_scoring.spelling_chances(np.array([9.0, 8, 7, 3, 6]), np.array([4.0, 3, 2, 3, 0.1]), classes, begins)
+    drawn = {(0,): np.log(5 / held[half]), (1, 2): np.log(5 / held[half])}
+    attention = lm_scoring.AttentionModel.new().with_own_rows(classes)
+    chances = attention.member_after.reshape(-1, lm_scoring.GROUPS, members)
+    unused = np.ones((lm_scoring.GROUPS, members), dtype=bool)
+    unused.ravel()[classes] = False
+    chances[:, unused] = -50
+    attention.group_after[:, unused.all(axis=1)] = -50
+    attention.group_after[:, -1] = 2
+    model = lm_scoring.LanguageModel("", classes, in_class, {}, attention)
+
+    texts, chosen, open_texts = [], [], [()]
+    for _ in range(7):
+        for text in open_texts:
+            starts = [i for i, token in enumerate(text) if token < 2] + [len(text)]
+            words = [text[a:b] for a, b in zip(starts, starts[1:])]
+            texts.append((np.array([*text, 4]), np.array(starts)))
+            chosen.append([*(drawn.get(word, -np.inf) for word in words), -np.inf])
+        open_texts = [(*text, token) for text in open_texts for token in range(4) if text or token < 2]
+    total = (10 ** model.score(texts, chosen)).sum()
+    assert 0.97 < total <= 1 + 1e-5
 
 
 def test_language_model_tells_subwords_of_a_class_apart(spark, vocabulary):
@@ -190,7 +219,7 @@ def test_language_model_tells_subwords_of_a_class_apart(spark, vocabulary):
     for number in range(lm_scoring.ROUNDS):
         model = lm_scoring.trained_round(model, texts, classes, number, 0.02)
     windows, targets = lm_scoring.cut_windows(ids[3], classes[ids[3]], len(model.query) - 1)
-    chances = np.exp(model.log_chances(windows, targets))
+    chances = np.exp(model.log_chances(windows, targets)[0])
     assert chances[-1] > 0.8 and chances[:-1].min() > 0.8
 
 
