@@ -11,8 +11,10 @@ import random
 import re
 import zipfile
 import zlib
+from collections import Counter
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from biblioflow.llm import nearest_neighbours, url_filter, warc_packages
@@ -48,13 +50,40 @@ def test_members_are_located_in_wide_directories():
 def test_rules_win_over_the_model_and_names_are_split(spark):
     urls = ["https://Sub.Example.ORG/es/1?q", "http://example.org/en/17#x", "x://a.com/fr/", "x://a.com/de/z", "x://notcom/de/", None, "no address", "a://b.net"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
-    found = url_filter.judge_urls(pages, {"red": 50, "house": 40, "hou": 1}).orderBy("page_id").collect()
+    counts = spark.createDataFrame([("red", 50), ("house", 40), ("hou", 1)], "word string, n bigint")
+    found = url_filter.judge_urls(pages, counts).orderBy("page_id").collect()
     assert [r.rule for r in found] == ["example.org/es/", "example.org/en/1", "com/fr/", "com/de/", None, None, None, None]
     assert [r.verdict for r in found[:4]] == ["block", "block", "allow", "block"]
     assert (found[0].host, found[0].path) == ("sub.example.org", "/es/1")
     assert [(r.host, r.path) for r in found[5:]] == [("", ""), ("", ""), ("b.net", "")]
-    assert url_filter.NameSplitter({"red": 50, "house": 40, "hou": 1}).split("redhousezz") == ["red", "house", "?"]
-    assert url_filter.judge_urls(pages.limit(0), {}).count() == 0
+    assert url_filter.split_name("redhousezz", {"red": 50, "house": 40, "hou": 1}, 91) == ["red", "house", "?"]
+    assert url_filter.judge_urls(pages.limit(0), counts.limit(0)).count() == 0
+
+
+def test_address_scores_equal_naive_bayes_by_hand(spark):
+    draw = random.Random(6)
+    words = {"red": 50, "house": 40, "hou": 1, "se": 3, "blue": 20, "boat": 9, "rare": 1}
+    urls = [None, "", "x://", "x://a.b/" + "redboat" * 300]
+    for _ in range(150):
+        host = "".join(draw.choices(list(words), k=2)) + draw.choice([".org", ".com", ".net", ".example.org"])
+        urls.append(f"http://{host}/{draw.choice(['fr', 'de', 'es', 'en'])}/{draw.choice(list(words))}{draw.choice(['zz', '', '17'])}?q")
+    urls += urls[10:14] * 3
+    pages = spark.createDataFrame([(i // 2, url, "x", 1.0) for i, url in enumerate(urls)], "page_id bigint, url string, host string, score double")
+    found = url_filter.judge_urls(pages, spark.createDataFrame(list(words.items()), "word string, n bigint")).collect()
+    assert len(found) == len(urls)
+
+    def tokens(row):
+        for mark, text in (("h", row.host), ("p", row.path)):
+            for name in re.findall(r"[a-z]+|[0-9]+", text):
+                yield from ((mark, word) for word in (["#"] if name.isdigit() else url_filter.split_name(name, words, sum(words.values()))))
+
+    seen = {kind: Counter(token for row in found if row.rule and row.verdict == kind for token in tokens(row)) for kind in ("allow", "block")}
+    kinds = len(seen["allow"] | seen["block"])
+    rows = {kind: sum(1 for row in found if row.rule and row.verdict == kind) for kind in seen}
+    for row in found:
+        logs = {kind: math.log(rows[kind] + 1) + sum(math.log((n[t] + 1) / (n.total() + kinds + 1)) for t in tokens(row)) for kind, n in seen.items()}
+        assert row.score == pytest.approx(logs["allow"] - logs["block"], abs=1e-6)
+        assert row.rule or row.verdict == ("allow" if row.score >= 0 else "block")
 
 
 def test_neighbours_agree_with_all_distances(spark):
