@@ -16,27 +16,28 @@ from pyspark.sql import functions as F
 from biblioflow.config import run_dir
 
 
-def global_rank(df: DataFrame, order_col: str, rank_col: str = "rank", ranges: int | None = None) -> DataFrame:
+def global_rank(df: DataFrame, order_col: str, rank_col: str = "rank", ranges: int | None = None, group: str | None = None) -> DataFrame:
     """Add ``rank_col`` = 1, 2, ... by ascending ``order_col`` (values must be unique, not NULL).
 
-    The sorted ranges are stored once, so that their sizes and their rows
-    come from the same cut.  ``ranges`` defaults to the number of shuffle
-    partitions.
+    With ``group``, rows are ranked within each value of that column (not
+    NULL).  The sorted ranges are stored once, so that their sizes and
+    their rows come from the same cut.  ``ranges`` defaults to the number
+    of shuffle partitions.
     """
     spark, path = df.sparkSession, run_dir(df.sparkSession, "ranked")
-    cut = df.repartitionByRange(*([ranges] if ranges else []), order_col).sortWithinPartitions(order_col)
+    groups = [group] if group else []
+    cut = df.repartitionByRange(*([ranges] if ranges else []), *groups, order_col).sortWithinPartitions(*groups, order_col)
     # The id counts rows within a task, below the number of the task.
     cut.withColumn("_id", F.monotonically_increasing_id()).write.parquet(path)
     stored = spark.read.parquet(path).withColumn("_range", F.shiftright("_id", 33))
-    sizes = stored.groupBy("_range").agg(F.count("*").alias("_n"))
-    # One row per range: the offsets fit in a single small window and a broadcast.
-    before = F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = sizes.select("_range", F.coalesce(before, F.lit(0)).alias("_offset"))
-    within = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    sizes = stored.groupBy("_range", *groups).agg(F.count("*").alias("_n"), F.min("_id").alias("_first"))
+    # One row per range and group: the offsets fit in a single small window and a broadcast.
+    before = F.sum("_n").over(Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("_range", *groups, (F.coalesce(before, F.lit(0)) - F.col("_first") + 1).alias("_offset"))
     return (
-        stored.join(F.broadcast(offsets), "_range")
-        .withColumn(rank_col, (F.col("_offset") + within).cast("bigint"))
-        .drop("_range", "_id", "_offset")
+        stored.join(F.broadcast(offsets), ["_range", *groups])
+        .withColumn(rank_col, (F.col("_offset") + F.col("_id")).cast("bigint"))
+        .select(*df.columns, rank_col)
     )
 
 

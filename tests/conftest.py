@@ -61,12 +61,12 @@ def rows(df, cols=None):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def plan_text(df):
-    """The formatted physical plan of ``df``."""
+def plan_text(df, mode="formatted"):
+    """The physical plan of ``df``, formatted or as ``explain`` gives it in another ``mode``."""
     import contextlib
     import io
 
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        df.explain("formatted")
+        df.explain(mode)
     return buf.getvalue()

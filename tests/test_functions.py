@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from biblioflow.functions import normalised_quantity, parse_object, field, split_words, strict_date, strict_int, strip_to_null, utc_iso_text
+from tests.conftest import plan_text
 from tests.reference import WHITESPACE, quantity
 
 
@@ -52,6 +53,12 @@ def test_parse_object_rejects_repeated_keys_and_non_objects(spark):
     assert got == [True, False, False, False, False, False, False, False, False, True] + [False] * 5 + [True]
 
 
+def test_parse_object_parses_a_text_once(spark):
+    parsed = spark.range(3).select(F.col("id").cast("string").alias("t")).select(parse_object(F.col("t")).isNotNull())
+    code = plan_text(parsed, "codegen").partition("Generated code:")[2]
+    assert code.count("parseJson(") == 1
+
+
 def test_split_words_keeps_case_and_punctuation(spark):
     # Made-up line mixing every kind of separator the files contain.
     line = " Sac\tsac, sac «mot\x1c  　fin "

@@ -22,6 +22,14 @@ def test_global_rank_equals_a_full_sort(spark, ranges):
     assert got == rows(expected)
 
 
+@pytest.mark.parametrize("ranges", [1, 7])
+def test_rank_within_groups(spark, ranges):
+    books = _books(spark, 137).withColumn("part", F.col("k") % 3)
+    got = rows(paging.global_rank(books, "first_row_order", "rank", ranges, "part"), ["isbn", "rank"])
+    expected = books.select("isbn", F.row_number().over(Window.partitionBy("part").orderBy("first_row_order")).alias("rank"))
+    assert got == rows(expected)
+
+
 def test_rank_plan_does_not_grow_with_the_table(spark):
     sizes = {len(plan_text(paging.global_rank(_books(spark, n), "first_row_order", "rank", 40))) // 100 for n in (10, 1000)}
     assert len(sizes) == 1
