@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -11,7 +12,7 @@ from biblioflow.operators import readers
 from biblioflow.operators.authors import author_authority
 from biblioflow.plans import circulation_jobs, inputs, stock_jobs
 from biblioflow.sources.tables import read_table
-from tests.conftest import rows
+from tests.conftest import plan_text, rows
 from tests.reference import WHITESPACE, decode
 
 
@@ -80,6 +81,16 @@ def test_waits_at_equal_times_and_over_slices(spark):
         assert rows(readers.waiting_times(*frames, slice_seconds=seconds)) == _waits(requests, ledger, {"B": 0})
 
 
+def test_waits_do_not_gather_a_bestseller_in_one_task(spark):
+    requests = spark.createDataFrame([], "request_id bigint, isbn string, requested_at timestamp")
+    ledger = spark.createDataFrame([], "isbn string, seq bigint, stock_actuel bigint, logged_at timestamp")
+    snapshot = spark.createDataFrame([], "isbn string, stock_initial bigint, stock_actuel bigint")
+    plan = plan_text(readers.waiting_times(requests, ledger, snapshot))
+    keys = re.findall(r"Left keys \[(\d)\].*\nRight keys.*\nJoin type: LeftSemi", plan)
+    # Events are picked by ISBN and slice of time, never by ISBN alone.
+    assert keys and set(keys) == {"2"}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_forecast_beats_repeating_the_last_period(spark, data_root, folder):
     tables = os.path.join(data_root, folder)
