@@ -1,32 +1,29 @@
 """Exact similarity join of documents on sets of word shingles.
 
-Two sets of similarity 3/4 or more and sizes r <= s differ in at most
-(r + s) / 7 elements.  The universe of shingle hashes is cut into more
-segments than that, so two such sets agree on a whole segment, and a
-segment's content is indexed by one hash.  Sizes are banded, as the
-number of segments follows the size; a set is indexed in every band that
-may hold a smaller partner.  The cheapest index that cannot miss a pair
-is allotted to each band: the set with each one-deletion neighbour for
-the smallest, single shingles next, segments of several for the rest.
-Candidate pairs are then verified on their full sets: first each set with
-the one it shares most entries with, then all pairs still unconnected.
+Two sets of similarity 3/4 or more share most of their shingles, so any
+choice of more shingles than they may differ in holds a shared one.  Each
+shingle is a segment of the universe; a set is indexed by its cheapest
+segments, those that the fewest documents hold, and by no more of them than
+it takes to meet every partner.  The order of cost is the same for all sets,
+hence two similar sets meet at the first shingle that they share.  Its place
+in both sets bounds how much they can have in common, which rules out most
+other pairs.  The smallest sets are indexed whole, with each one-deletion
+neighbour.  Candidate pairs are then verified on their full sets: first each
+set with the one it shares most entries with, then all pairs still unconnected.
 
 An index entry shared by more than a few sets does not form all pairs:
-its sets are compared with the first of them.  Sets that could be similar
-by such common entries alone are then looked up once more by the rarest of
-these, among the sets that no links connect to them yet.
+its sets are compared with the one in which the fewest cheaper shingles
+precede it, as that is closest to what they all copy.  Sets that no links
+connect after that are looked up once more by these entries.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Iterator
-from functools import lru_cache
-from math import exp, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -42,11 +39,11 @@ SIMILAR = 75
 FEW = 8
 #: Rounds in which each set is compared with its closest open partner only.
 CLOSEST_ROUNDS = 3
-#: Smaller sets are indexed by single shingles, which tell passages that many documents share from true copies.
-SINGLES_BELOW = 500
-#: Standard deviations by which filled segments must outnumber the differences.
-SAFETY = 9
-#: Rows of one index entry held at once.
+#: Sets of at most this size are indexed by their one-deletion neighbours.
+SMALLEST = 5
+#: Documents read together that make a shingle common, and common shingles whose cost is known.
+COMMON, KNOWN = 3, 200_000
+#: Rows of one index entry, or shingles of several documents, held at once.
 HELD_ROWS = 500_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -78,63 +75,32 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(mixed(runs))
 
 
-def differences(size: int) -> int:
-    """Most elements in which a set of ``size`` differs from a partner of its size or larger."""
-    return (size + size * 100 // SIMILAR) * (100 - SIMILAR) // (100 + SIMILAR)
+def index_entries(hashes: np.ndarray, common: np.ndarray, cost: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The set's index entries, and how many cheaper shingles of the set precede each.
 
-
-@lru_cache(1)
-def band_starts() -> list[int]:
-    """Smallest size of each band; a partner lies in the same band or the next."""
-    starts = [1, 3, 6]
-    while starts[-1] < 1 << 40:
-        starts.append(-(-starts[-1] * 100 // SIMILAR))
-    return starts
-
-
-@lru_cache(None)
-def segments(band: int) -> int:
-    """Segments of a band: the fewest that leave every set more filled ones than differences; 0 for single shingles."""
-    least, most = band_starts()[band], band_starts()[band + 1] - 1
-    if least < SINGLES_BELOW:
-        return 0
-
-    def enough(count: int, size: int) -> bool:
-        empty = exp(-size / count)
-        spread = sqrt(count * empty * max(0.0, 1 - (1 + size / count) * empty))
-        return count * (1 - empty) - SAFETY * spread > differences(size) + 1
-
-    for count in range(differences(most) + 1, 2 * most, max(1, most // 200)):
-        if enough(count, least) and enough(count, most):
-            return count
-    return 0
-
-
-def index_entries(hashes: np.ndarray) -> tuple[np.ndarray, int]:
-    """The set's index entries, and how many of them it shares at least with any similar set of its size or larger."""
+    ``common`` are shingles in order, ``cost`` says how common each is; all
+    others are cheaper.  Sets of one or two shingles have only equal partners.
+    """
     size = len(hashes)
-    if not size:
-        return hashes, 0
-    own = bisect_right(band_starts(), size) - 1
-    lowest = bisect_right(band_starts(), -(-size * SIMILAR // 100)) - 1
-    found, spare = [], 0
-    values = mixed(hashes + _STEP)
-    bands = range(max(1, lowest), own + 1)
-    if any(band > 1 and not segments(band) for band in bands):
-        found.append(values)
-        spare = size - differences(size)
-    for band in bands:
-        salt = _STEP ^ np.uint64(band)
-        if band == 1:
-            total = values.sum(dtype=np.uint64)
-            found.append(mixed(np.append(total - values, total) + salt))
-            spare = 1
-        elif count := segments(band):
-            part = (hashes >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
-            first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-            found.append(mixed(np.add.reduceat(values, first) + part[first] * _STEP + salt))
-            spare = len(first) - differences(size)
-    return np.concatenate(found) if found else hashes[:0], spare
+    entries, places = [hashes[:0]], [np.zeros(0, dtype=np.int64)]
+    if 2 < size <= SMALLEST + 1:
+        values = mixed(hashes + _STEP)
+        total = values.sum(dtype=np.uint64)
+        entries.append(mixed(np.append(total - values, total)))
+        places.append(np.zeros(size + 1, dtype=np.int64))
+    if size > SMALLEST:
+        needed = size - -(-size * SIMILAR // 100) + 1
+        known = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
+        order = np.argsort(np.where(common[known] == hashes, cost[known], 0), kind="stable") if len(common) else np.arange(size)
+        entries.append(hashes[order[:needed]])
+        places.append(np.arange(needed))
+    return np.concatenate(entries), np.concatenate(places)
+
+
+def may_be_similar(size_a, place_a, size_b, place_b):
+    """Whether two sets whose first shared shingle has these places can be similar; for numbers, arrays or columns."""
+    least = SIMILAR * (size_a + size_b)
+    return ((100 + SIMILAR) * (size_a - place_a) >= least) & ((100 + SIMILAR) * (size_b - place_b) >= least)
 
 
 def _set_key(hashes: np.ndarray) -> int:
@@ -142,97 +108,125 @@ def _set_key(hashes: np.ndarray) -> int:
 
 
 def document_sets(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets) and ``spare`` for each document."""
+    """``doc_id``, ``n_shingles`` and ``set_key`` (equal for equal sets) for each document.
+
+    Some rows also have in ``common`` the shingles that several of the
+    documents read before them hold.
+    """
+
+    def repeated(held: list[np.ndarray]) -> np.ndarray:
+        found, times = np.unique(np.concatenate(held), return_counts=True)
+        return found[times >= COMMON].view(np.int64)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text in batch["text"].to_pylist():
+            sizes, keys, common, held, size = [], [], [], [], 0
+            for row, text in enumerate(batch["text"].to_pylist(), 1):
                 hashes = shingles(text)
-                rows.append((len(hashes), _set_key(hashes), index_entries(hashes)[1]))
-            sizes, keys, spare = zip(*rows) if rows else ((), (), ())
-            columns = [batch["doc_id"].cast(pa.int64()), *(pa.array(c, pa.int64()) for c in (sizes, keys, spare))]
-            yield pa.record_batch(columns, ["doc_id", "n_shingles", "set_key", "spare"])
+                sizes.append(len(hashes))
+                keys.append(_set_key(hashes))
+                held.append(hashes)
+                size += len(hashes)
+                full = size > HELD_ROWS or row == len(batch)
+                common.append(repeated(held) if full else None)
+                if full:
+                    held, size = [], 0
+            columns = [batch["doc_id"].cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(common, pa.list_(pa.int64()))]
+            yield pa.record_batch(columns, ["doc_id", "n_shingles", "set_key", "common"])
+
+    return documents.select("doc_id", "text").mapInArrow(summarise, "doc_id long, n_shingles long, set_key long, common array<long>")
 
-    return documents.select("doc_id", "text").mapInArrow(summarise, "doc_id long, n_shingles long, set_key long, spare long")
 
+def _costs(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most common shingles in order, and how often each was found to be common."""
+    times = sets.select(F.explode("common").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"))
+    most = times.orderBy(F.desc("n"), "shingle").limit(KNOWN).toArrow()
+    common = most["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(common)
+    return common[order], most["n"].to_numpy()[order]
 
-def _index(documents: DataFrame) -> DataFrame:
-    """``entry`` and ``set_key`` for every index entry of every distinct set of a task."""
+
+def _index(documents: DataFrame, costs: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """``entry``, ``set_key``, ``size`` and ``place`` for every index entry of every distinct set of a task."""
+    shared = documents.sparkSession.sparkContext.broadcast(costs)
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            found, keys, held = [], [], 0
+            found, held = [], 0
             for text in [*batch["text"].to_pylist(), None]:
                 hashes = shingles(text)
                 key = _set_key(hashes)
                 if len(hashes) > 2 and key not in seen:
                     seen.add(key)
-                    found.append(index_entries(hashes)[0].view(np.int64))
-                    keys.append(np.full(len(found[-1]), key))
-                    held += len(keys[-1])
+                    entry, place = index_entries(hashes, *shared.value)
+                    found.append(np.stack([entry.view(np.int64), np.full(len(entry), key), np.full(len(entry), len(hashes)), place]))
+                    held += len(entry)
                 if found and (text is None or held > HELD_ROWS):
-                    yield pa.record_batch([np.concatenate(found), np.concatenate(keys)], ["entry", "set_key"])
-                    found, keys, held = [], [], 0
+                    yield pa.record_batch(list(np.concatenate(found, axis=1)), ["entry", "set_key", "size", "place"])
+                    found, held = [], 0
 
-    return documents.select("text").mapInArrow(entries, "entry long, set_key long")
+    return documents.select("text").mapInArrow(entries, "entry long, set_key long, size long, place long")
 
 
 def _shared_entries(index: DataFrame) -> DataFrame:
-    """Candidate pairs ``a``, ``b`` of set keys with ``n`` entries they share; ``entry`` is set where more than a few sets share it."""
+    """Candidate pairs ``a``, ``b`` of set keys with ``n`` entries they share.
 
-    def shared(entry: np.ndarray, key: np.ndarray, pivot: int | None) -> tuple[np.ndarray, np.ndarray]:
-        """The rows whose entry others have too, each once, by entry and key; with a ``pivot``, also all of the first entry."""
-        same = entry[1:] == entry[:-1]
-        kept = np.append(same, False) | np.append(False, same) if len(entry) else same
+    Where more than a few sets share an entry, each of them is ``b`` once,
+    with ``entry``, its ``size`` and ``place``; ``n`` is 0 if it cannot be
+    similar to ``a``.  An index without sizes and places rules out no pair.
+    """
+
+    def shared(rows: np.ndarray, pivot: np.ndarray | None) -> np.ndarray:
+        """The rows whose entry others have too, each once, by entry and place; with a ``pivot``, also all of the first entry."""
+        same = rows[0, 1:] == rows[0, :-1]
+        kept = np.append(same, False) | np.append(False, same) if rows.size else same
         if pivot is not None:
-            kept |= entry == entry[:1]
-        entry, key = entry[kept], key[kept]
-        order = np.lexsort((key, entry))
-        entry, key = entry[order], key[order]
-        fresh = np.append(True, (entry[1:] != entry[:-1]) | (key[1:] != key[:-1]))[: len(entry)]
-        return entry[fresh], key[fresh]
-
-    def pairs_of(entry: np.ndarray, key: np.ndarray, pivot: int | None) -> Iterator[pa.RecordBatch]:
-        if not len(entry):
+            kept |= rows[0] == rows[0, :1]
+        rows = rows[:, kept]
+        rows = rows[:, np.lexsort((rows[1], rows[3], rows[0]))]
+        fresh = np.append(True, (rows[:2, 1:] != rows[:2, :-1]).any(axis=0))[: rows.shape[1]]
+        return rows[:, fresh]
+
+    def pairs_of(rows: np.ndarray, pivot: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+        if not rows.size:
             return
+        entry, key, size, place = rows
         start = np.flatnonzero(np.append(True, entry[1:] != entry[:-1]))
         count = np.diff(np.append(start, len(entry)))
-        first, many = np.repeat(key[start], count), np.repeat(count > FEW, count)
+        first, many = np.repeat(rows[:, start], count, axis=1), np.repeat(count > FEW, count)
         if pivot is not None:
-            first[: count[0]], many[: count[0]] = pivot, True
-        a, b, shared = [first[many]], [key[many]], [entry[many]]
+            first[:, : count[0]], many[: count[0]] = pivot[:, None], True
+        near = [np.zeros((2, 0), dtype=np.int64)]
         for apart in range(1, FEW):
-            near = np.flatnonzero((entry[apart:] == entry[:-apart]) & ~many[apart:])
-            a.append(key[near])
-            b.append(key[near + apart])
-        few, times = np.unique(np.stack([np.concatenate(a[1:]), np.concatenate(b[1:])]), axis=1, return_counts=True)
-        none = np.zeros(few.shape[1], dtype=np.int64)
-        columns = [np.concatenate(x) for x in ((a[0], few[0]), (b[0], few[1]), (shared[0], none))]
-        rare = np.concatenate([np.zeros(len(a[0]), dtype=bool), np.ones(len(none), dtype=bool)])
-        times = np.concatenate([np.ones(len(a[0]), dtype=np.int64), times])
-        yield pa.record_batch([*map(pa.array, columns[:2]), pa.array(columns[2], mask=rare), pa.array(times)], ["a", "b", "entry", "n"])
+            at = np.flatnonzero((entry[apart:] == entry[:-apart]) & ~many[apart:])
+            at = at[may_be_similar(size[at], place[at], size[at + apart], place[at + apart])]
+            near.append(np.sort([key[at], key[at + apart]], axis=0))
+        few, times = np.unique(np.concatenate(near, axis=1), axis=1, return_counts=True)
+        fits = may_be_similar(first[2], first[3], size, place)
+        of_many = np.stack([first[1], key, fits, entry, size, place])[:, many]
+        of_few = np.stack([few[0], few[1], times, *np.zeros((3, len(times)), dtype=np.int64)])
+        rare = np.repeat([False, True], [of_many.shape[1], len(times)])
+        columns = np.concatenate([of_many, of_few], axis=1)
+        yield pa.record_batch([*map(pa.array, columns[:3]), *(pa.array(column, mask=rare) for column in columns[3:])], ["a", "b", "n", "entry", "size", "place"])
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entry = key = np.zeros(0, dtype=np.int64)
-        pivot = None
+        rows, pivot = np.zeros((4, 0), dtype=np.int64), None
         for batch in batches:
-            entry = np.concatenate([entry, batch["entry"].to_numpy()])
-            key = np.concatenate([key, batch["set_key"].to_numpy()])
-            last = int(np.searchsorted(entry, entry[-1])) if len(entry) else 0
+            rows = np.concatenate([rows, [column.to_numpy() for column in batch.columns]], axis=1)
+            last = int(np.searchsorted(rows[0], rows[0, -1])) if rows.size else 0
             if last:
-                yield from pairs_of(*shared(entry[:last], key[:last], pivot), pivot)
-                entry, key, pivot = entry[last:], key[last:], None
-            elif len(entry) > HELD_ROWS:
-                pivot = int(key.min()) if pivot is None else pivot
-                yield from pairs_of(*shared(entry[:-1], key[:-1], pivot), pivot)
-                entry, key = entry[-1:], key[-1:]
-        yield from pairs_of(*shared(entry, key, pivot), pivot)
+                yield from pairs_of(shared(rows[:, :last], pivot), pivot)
+                rows, pivot = rows[:, last:], None
+            elif rows.shape[1] > HELD_ROWS:
+                pivot = rows[:, 0] if pivot is None else pivot
+                yield from pairs_of(shared(rows[:, :-1], pivot), pivot)
+                rows = rows[:, -1:]
+        yield from pairs_of(shared(rows, pivot), pivot)
 
-    # Sorted by one number only, which Spark does without comparing rows.
-    ordered = index.repartition("entry").sortWithinPartitions("entry")
-    return ordered.mapInArrow(pair, "a long, b long, entry long, n long")
+    given = [F.col(name) if name in index.columns else F.lit(default).cast("long").alias(name) for name, default in (("size", 1), ("place", 0))]
+    ordered = index.select("entry", "set_key", *given).repartition("entry").sortWithinPartitions("entry", "place")
+    return ordered.mapInArrow(pair, "a long, b long, n long, entry long, size long, place long")
 
 
 def _verified(documents: DataFrame, distinct_sets: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -256,31 +250,24 @@ def _verified(documents: DataFrame, distinct_sets: DataFrame, pairs: DataFrame)
     return pairs.join(left, "a").join(right, "b").where(100 * common >= SIMILAR * union).select("a", "b")
 
 
-def _possible(pairs: DataFrame, of_set: DataFrame) -> DataFrame:
-    """The pairs that may share as many entries as the smaller set has to share with a similar one."""
-    sides = [of_set.select(*(F.col(c).alias(c if c == "set_key" else f"{c}_{side}") for c in of_set.columns)).withColumnRenamed("set_key", side) for side in "ab"]
-    joined = pairs.join(sides[0], "a").join(sides[1], "b")
-    needed = F.when(F.col("size_a") < F.col("size_b"), F.col("spare_a")).when(F.col("size_a") > F.col("size_b"), F.col("spare_b"))
-    needed = F.coalesce(needed, F.greatest("spare_a", "spare_b"))
-    return joined.where(F.col("n") + F.least("shared_a", "shared_b") >= needed).select("a", "b", "n")
-
+def _only_common(common: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of unconnected sets that could be similar and share an entry that many sets have.
 
-def _only_common(common: DataFrame, of_set: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of unconnected sets that could be similar by entries that many sets share alone.
-
-    Such a set shares all but a few of its common entries with its
-    partner, so it is looked up by its rarest ones only.
+    Of entries with the same holders, as those of a passage that they all
+    quote, the cheapest stands for all: it is the first that any two share.
     """
-    members = common.join(of_set, "set_key").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
+    members = common.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
     members = members.withColumn("component", F.coalesce("component", "set_key"))
-    split = members.groupBy("entry").agg(
-        F.min("component").alias("x"), F.max("component").alias("y"), F.max(F.col("shared") >= F.col("spare")).alias("z"), F.count("*").alias("holders"))
-    rest = stored(members.join(split.where("x <> y AND z").select("entry", "holders"), "entry"), "undecided")
-    rarest = Window.partitionBy("set_key").orderBy("holders", "entry")
-    asking = rest.where("shared >= spare").withColumn("place", F.row_number().over(rarest)).where("place <= shared - spare + 1")
-    one, two = asking.alias("one"), rest.alias("two")
-    fits = (F.col("one.entry") == F.col("two.entry")) & (F.col("one.component") != F.col("two.component")) & (
-        F.col("one.size") <= F.col("two.size")) & (100 * F.col("one.size") >= SIMILAR * F.col("two.size")) & (F.col("two.shared") >= F.col("one.spare"))
+    low, high = F.pmod("set_key", F.lit(1 << 32)), F.shiftrightunsigned("set_key", 32)
+    held = members.groupBy("entry").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.min("size").alias("smallest"), F.min("place").alias("place"),
+        F.struct(F.count("*"), F.sum(low), F.sum(high)).alias("holders"))
+    split = held.where("x <> y").groupBy("holders").agg(F.min_by("entry", "place").alias("entry"), F.min("smallest").alias("smallest"))
+    rest = members.join(split, "entry").where(may_be_similar(F.col("size"), F.col("place"), F.col("smallest"), F.lit(0)))
+    rest = stored(rest.select("entry", "set_key", "size", "place", "component"), "undecided")
+    one, two = rest.alias("one"), rest.alias("two")
+    fits = (F.col("one.entry") == F.col("two.entry")) & (F.col("one.component") < F.col("two.component")) & may_be_similar(
+        *(F.col(f"{side}.{name}") for side in ("one", "two") for name in ("size", "place")))
     apart = one.join(two, fits).select(F.least("one.set_key", "two.set_key").alias("a"), F.greatest("one.set_key", "two.set_key").alias("b"))
     return stored(apart.groupBy("a", "b").agg(F.count("*").alias("n")), "late-pairs")
 
@@ -300,7 +287,9 @@ def _linked(documents: DataFrame, distinct_sets: DataFrame, pairs: DataFrame, li
     most shared entries; what is then still unconnected is compared in full.
     """
     for _ in range(CLOSEST_ROUNDS):
-        closest = stored(pairs.groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a")).select("a", "b"), "closest-pairs")
+        ends = pairs.select("a", "b", "n").union(pairs.select("b", "a", "n"))
+        closest = ends.groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a"))
+        closest = stored(closest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "closest-pairs")
         links = stored(links.union(_verified(documents, distinct_sets, closest)), "links")
         pairs = _apart(pairs.join(closest, ["a", "b"], "left_anti"), connected_components(links))
         if pairs.isEmpty():
@@ -317,17 +306,14 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     """
     sets = stored(document_sets(documents), "document-sets")
     filled = sets.where("n_shingles > 0")
-    distinct_sets = stored(filled.groupBy("set_key").agg(F.min("doc_id").alias("lowest_id"), F.max("spare").alias("spare"), F.max("n_shingles").alias("size")), "distinct-sets")
-    candidates = stored(_shared_entries(_index(documents)), "shared-entries")
-
-    common = candidates.where("entry IS NOT NULL").select("entry", F.col("b").alias("set_key"))
-    of_set = distinct_sets.join(common.groupBy("set_key").agg(F.count("*").alias("shared")), "set_key", "left")
-    of_set = stored(of_set.select("set_key", "size", "spare", F.coalesce("shared", F.lit(0)).alias("shared")), "shared-counts")
-    ends = candidates.where("a <> b").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.when(F.col("entry").isNull(), F.col("n")).otherwise(0).alias("n"))
-    pairs = stored(_possible(ends.groupBy("a", "b").agg(F.sum("n").alias("n")), of_set), "pairs")
+    distinct_sets = stored(filled.groupBy("set_key").agg(F.min("doc_id").alias("lowest_id")), "distinct-sets")
+    candidates = stored(_shared_entries(_index(documents, _costs(sets))), "shared-entries")
+
+    ends = candidates.where("a <> b AND n > 0").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "n")
+    pairs = stored(ends.groupBy("a", "b").agg(F.sum("n").alias("n")), "pairs")
     links = _linked(documents, distinct_sets, pairs, pairs.select("a", "b").limit(0))
-    late = _only_common(common, of_set, connected_components(links))
+    common = candidates.where("entry IS NOT NULL").select("entry", F.col("b").alias("set_key"), "size", "place")
+    late = _only_common(common, connected_components(links))
     if not late.isEmpty():
         links = _linked(documents, distinct_sets, late.join(pairs, ["a", "b"], "left_anti"), links)
 

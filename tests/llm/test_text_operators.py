@@ -109,6 +109,21 @@ def test_similarity_join_equals_all_pairs(spark):
     assert jaccard_join.similar_groups(_frame(spark, texts).limit(0)).count() == 0
 
 
+def test_copies_too_different_to_be_linked_are_not_compared_pair_by_pair(spark, monkeypatch):
+    # Made-up copies of one text, each with seven words of its own.
+    texts = []
+    for copy in range(60):
+        words = [f"w{i}" for i in range(150)]
+        for change in range(7):
+            words[6 + 20 * change + copy % 9] = f"own{copy}x{change}"
+        texts.append(" ".join(words))
+    compared, verified = [], jaccard_join._verified
+    monkeypatch.setattr(jaccard_join, "_verified", lambda documents, sets, pairs: compared.append(pairs.count()) or verified(documents, sets, pairs))
+    found = jaccard_join.similar_groups(_frame(spark, texts)).orderBy("doc_id").collect()
+    assert [tuple(r) for r in found] == _by_hand(texts)
+    assert sum(compared) <= 5 * len(texts)
+
+
 def test_benchmark_items_are_found_in_any_passage(spark):
     names = [f"w{i}" for i in range(500)]
     items = [(i, _prose(i, names, 30)) for i in range(20)] + [(90, None), (91, ""), (92, "alone")]
