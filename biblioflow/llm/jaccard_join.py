@@ -8,8 +8,11 @@ it takes to meet every partner.  The order of cost is the same for all sets,
 hence two similar sets meet at the first shingle that they share.  Its place
 in both sets bounds how much they can have in common, which rules out most
 other pairs.  The smallest sets are indexed whole, with each one-deletion
-neighbour.  Candidate pairs are then verified on their full sets: first each
-set with the one it shares most entries with, then all pairs still unconnected.
+neighbour.  A short sketch of each set, which parts of the universe hold an
+odd number of its shingles, tells the least number of shingles that two sets
+differ in; most dissimilar pairs go by that.  The others are then verified on
+their full sets: first each set with the one it shares most entries with, then
+all pairs still unconnected.
 
 An index entry shared by more than a few sets does not form all pairs:
 its sets are compared with the one in which the fewest cheaper shingles
@@ -20,10 +23,12 @@ connect after that are looked up once more by these entries.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -43,6 +48,8 @@ CLOSEST_ROUNDS = 3
 SMALLEST = 5
 #: Documents read together that make a shingle common, and common shingles whose cost is known.
 COMMON, KNOWN = 3, 200_000
+#: Least 64-bit numbers in a set's sketch.
+SKETCH = 16
 #: Rows of one index entry, or shingles of several documents, held at once.
 HELD_ROWS = 500_000
 
@@ -107,8 +114,30 @@ def _set_key(hashes: np.ndarray) -> int:
     return int(mixed(hashes * _BASE + np.uint64(len(hashes))).sum(dtype=np.uint64).astype(np.int64))
 
 
+def set_sketch(hashes: np.ndarray) -> np.ndarray:
+    """A bit for each part of the universe: whether it holds an odd number of the set's shingles.
+
+    There are at least as many parts as shingles, and always a power of two.
+    """
+    parts = max(64 * SKETCH, 1 << len(hashes).bit_length())
+    odd = np.bincount((hashes % np.uint64(parts)).astype(np.int64), minlength=parts) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def least_apart(one: np.ndarray, other: np.ndarray) -> int:
+    """A number of shingles that two sets differ in at least, by their sketches."""
+    width = min(len(one), len(other))
+    one, other = (np.bitwise_xor.reduce(sketch.reshape(-1, width)) for sketch in (one, other))
+    return int(np.bitwise_count((one ^ other).view(np.uint64)).sum())
+
+
+def may_differ(apart, sizes):
+    """Whether sets that differ in ``apart`` shingles and have ``sizes`` together can be similar; for arrays or columns."""
+    return (100 + SIMILAR) * apart <= (100 - SIMILAR) * sizes
+
+
 def document_sets(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``set_key`` (equal for equal sets) for each document.
+    """``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets) and ``sketch`` for each document.
 
     Some rows also have in ``common`` the shingles that several of the
     documents read before them hold.
@@ -120,21 +149,24 @@ def document_sets(documents: DataFrame) -> DataFrame:
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, common, held, size = [], [], [], [], 0
+            sizes, keys, sketches, common, held, size = [], [], [], [], [], 0
             for row, text in enumerate(batch["text"].to_pylist(), 1):
                 hashes = shingles(text)
                 sizes.append(len(hashes))
                 keys.append(_set_key(hashes))
+                sketches.append(set_sketch(hashes))
                 held.append(hashes)
                 size += len(hashes)
                 full = size > HELD_ROWS or row == len(batch)
                 common.append(repeated(held) if full else None)
                 if full:
                     held, size = [], 0
-            columns = [batch["doc_id"].cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(common, pa.list_(pa.int64()))]
-            yield pa.record_batch(columns, ["doc_id", "n_shingles", "set_key", "common"])
+            lists = (pa.array(column, pa.list_(pa.int64())) for column in (sketches, common))
+            columns = [batch["doc_id"].cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), *lists]
+            yield pa.record_batch(columns, ["doc_id", "n_shingles", "set_key", "sketch", "common"])
 
-    return documents.select("doc_id", "text").mapInArrow(summarise, "doc_id long, n_shingles long, set_key long, common array<long>")
+    schema = "doc_id long, n_shingles long, set_key long, sketch array<long>, common array<long>"
+    return documents.select("doc_id", "text").mapInArrow(summarise, schema)
 
 
 def _costs(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -229,6 +261,23 @@ def _shared_entries(index: DataFrame) -> DataFrame:
     return ordered.mapInArrow(pair, "a long, b long, n long, entry long, size long, place long")
 
 
+def _possible(pairs: DataFrame, distinct_sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``, ``n``) that the sketches of their sets do not rule out."""
+
+    def sketches(column: pa.Array) -> list[np.ndarray]:
+        return np.split(column.flatten().to_numpy(), np.cumsum(column.value_lengths().to_numpy())[:-1])
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            apart = np.array([least_apart(x, y) for x, y in zip(sketches(batch["of_a"]), sketches(batch["of_b"]))] if len(batch) else [])
+            fits = may_differ(apart, batch["sizes"].to_numpy())
+            yield batch.select(["a", "b", "n"]).filter(pa.array(fits, pa.bool_()))
+
+    of_a, of_b = (distinct_sets.select(F.col("set_key").alias(end), F.col("size").alias(f"size_{end}"), F.col("sketch").alias(f"of_{end}")) for end in "ab")
+    joined = pairs.join(of_a, "a").join(of_b, "b").select("a", "b", "n", (F.col("size_a") + F.col("size_b")).alias("sizes"), "of_a", "of_b")
+    return joined.mapInArrow(check, "a long, b long, n long")
+
+
 def _verified(documents: DataFrame, distinct_sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose full sets, read again from one document each, are similar enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
@@ -250,11 +299,13 @@ def _verified(documents: DataFrame, distinct_sets: DataFrame, pairs: DataFrame)
     return pairs.join(left, "a").join(right, "b").where(100 * common >= SIMILAR * union).select("a", "b")
 
 
-def _only_common(common: DataFrame, groups: DataFrame) -> DataFrame:
+def _only_common(common: DataFrame, groups: DataFrame, distinct_sets: DataFrame) -> DataFrame:
     """Pairs of unconnected sets that could be similar and share an entry that many sets have.
 
     Of entries with the same holders, as those of a passage that they all
     quote, the cheapest stands for all: it is the first that any two share.
+    Two sets that share a run of entries meet only at the first of the run.
+    ``n`` is the greater, the closer their sketches are.
     """
     members = common.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
     members = members.withColumn("component", F.coalesce("component", "set_key"))
@@ -263,13 +314,23 @@ def _only_common(common: DataFrame, groups: DataFrame) -> DataFrame:
         F.min("component").alias("x"), F.max("component").alias("y"), F.min("size").alias("smallest"), F.min("place").alias("place"),
         F.struct(F.count("*"), F.sum(low), F.sum(high)).alias("holders"))
     split = held.where("x <> y").groupBy("holders").agg(F.min_by("entry", "place").alias("entry"), F.min("smallest").alias("smallest"))
-    rest = members.join(split, "entry").where(may_be_similar(F.col("size"), F.col("place"), F.col("smallest"), F.lit(0)))
-    rest = stored(rest.select("entry", "set_key", "size", "place", "component"), "undecided")
+    # The smallest partner is no smaller than similar sets can be.
+    partner = F.greatest("smallest", F.ceil(F.col("size") * SIMILAR / 100))
+    rest = members.join(split, "entry").where(may_be_similar(F.col("size"), F.col("place"), partner, F.lit(0)))
+    before = F.lag("entry").over(Window.partitionBy("set_key").orderBy("place", "entry"))
+    rest = rest.select("entry", "set_key", "size", "place", "component", before.alias("before"))
+    folded = F.transform(F.sequence(F.lit(0), F.lit(SKETCH - 1)), lambda first: F.aggregate(
+        F.sequence(first, F.size("sketch") - 1, F.lit(SKETCH)), F.lit(0).cast("long"), lambda bits, at: bits.bitwiseXOR(F.get("sketch", at))))
+    rest = stored(rest.join(distinct_sets.select("set_key", folded.alias("sketch")), "set_key"), "undecided")
     one, two = rest.alias("one"), rest.alias("two")
+    apart = reduce(add, (F.bit_count(F.get("one.sketch", F.lit(i)).bitwiseXOR(F.get("two.sketch", F.lit(i)))) for i in range(SKETCH)))
     fits = (F.col("one.entry") == F.col("two.entry")) & (F.col("one.component") < F.col("two.component")) & may_be_similar(
         *(F.col(f"{side}.{name}") for side in ("one", "two") for name in ("size", "place")))
-    apart = one.join(two, fits).select(F.least("one.set_key", "two.set_key").alias("a"), F.greatest("one.set_key", "two.set_key").alias("b"))
-    return stored(apart.groupBy("a", "b").agg(F.count("*").alias("n")), "late-pairs")
+    fits &= ~F.col("one.before").eqNullSafe(F.col("two.before")) | F.col("one.before").isNull()
+    fits &= may_differ(apart, F.col("one.size") + F.col("two.size"))
+    met = one.join(two, fits).select(
+        F.least("one.set_key", "two.set_key").alias("a"), F.greatest("one.set_key", "two.set_key").alias("b"), (-apart).cast("long").alias("n"))
+    return stored(_possible(met.distinct(), distinct_sets), "late-pairs")
 
 
 def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -306,14 +367,15 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     """
     sets = stored(document_sets(documents), "document-sets")
     filled = sets.where("n_shingles > 0")
-    distinct_sets = stored(filled.groupBy("set_key").agg(F.min("doc_id").alias("lowest_id")), "distinct-sets")
+    distinct_sets = stored(filled.groupBy("set_key").agg(
+        F.min("doc_id").alias("lowest_id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")), "distinct-sets")
     candidates = stored(_shared_entries(_index(documents, _costs(sets))), "shared-entries")
 
     ends = candidates.where("a <> b AND n > 0").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "n")
-    pairs = stored(ends.groupBy("a", "b").agg(F.sum("n").alias("n")), "pairs")
+    pairs = stored(_possible(ends.groupBy("a", "b").agg(F.sum("n").alias("n")), distinct_sets), "pairs")
     links = _linked(documents, distinct_sets, pairs, pairs.select("a", "b").limit(0))
     common = candidates.where("entry IS NOT NULL").select("entry", F.col("b").alias("set_key"), "size", "place")
-    late = _only_common(common, connected_components(links))
+    late = _only_common(common, connected_components(links), distinct_sets)
     if not late.isEmpty():
         links = _linked(documents, distinct_sets, late.join(pairs, ["a", "b"], "left_anti"), links)
 

@@ -276,3 +276,32 @@ def test_digests_equal_those_of_separate_encoding_and_decoding(spark, vocabulary
     expected = encoded.select("doc_id", F.size("ids"), F.sha2(joined, 256), F.sha2(bpe.decoded_text(vocabulary)("ids"), 256))
     found = bpe.round_trip_digests(documents, vocabulary)
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_sets_that_share_a_common_entry_meet_only_if_similar(spark):
+    draw = np.random.default_rng(11)
+    fresh = lambda size: draw.integers(0, 2**64, size, dtype=np.uint64)
+    base = fresh(360)
+    # Forty copies too different to be linked, two similar ones and a short quotation.
+    sets = [np.append(draw.permutation(base)[:270], fresh(90)) for _ in range(40)]
+    sets += [np.append(base[:355], fresh(5)), np.append(base[5:], fresh(5)), base[:10]]
+    distinct = spark.createDataFrame(
+        [(key, key, len(held), jaccard_join.set_sketch(held).tolist()) for key, held in enumerate(sets)],
+        "set_key long, lowest_id long, size long, sketch array<long>")
+    common = spark.createDataFrame(
+        [(entry, key, len(held), entry) for key, held in enumerate(sets) for entry in range(3) if entry == 0 or key < 42],
+        "entry long, set_key long, size long, place long")
+    unlinked = spark.createDataFrame([], "node long, component long")
+    found = jaccard_join._only_common(common, unlinked, distinct).collect()
+    assert [(pair.a, pair.b) for pair in found] == [(40, 41)]
+
+
+def test_sketches_never_exceed_the_difference_of_two_sets():
+    draw = np.random.default_rng(7)
+    for size, other in ((0, 3), (5, 6), (390, 400), (1000, 1100), (3000, 9000)):
+        values = draw.integers(0, 2**64, size + other, dtype=np.uint64)
+        for shared in (0, size // 2, size):
+            one, two = values[:size], values[size - shared : size - shared + other]
+            apart = jaccard_join.least_apart(*map(jaccard_join.set_sketch, (one, two)))
+            assert apart <= size + other - 2 * shared
+            assert shared or apart > (size + other) / 7 or size + other < 7
