@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from biblioflow.llm.common import stored
+from biblioflow.llm.common import stored, texts_of
 from biblioflow.sources.tables import read_table
 
 WORD = re.compile(r"[^\W_]+")
@@ -200,7 +200,7 @@ def benchmark_parts(benchmark: DataFrame, most_items: int) -> Iterator[Benchmark
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [words_of(text) for text in batch["text"].to_pylist()]
+            words = [words_of(text) for text in texts_of(batch["text"])]
             pairs = [sorted({" ".join(pair) for pair in zip(held, held[1:])}) for held in words]
             columns = [*batch.columns, pa.array(map(len, words), pa.int64()), pa.array(pairs, pa.list_(pa.string()))]
             yield pa.record_batch(columns, ["item_id", "text", "part", "n_words", "pairs"])
@@ -243,7 +243,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, most_items: int
             for batch in batches:
                 found = [
                     (doc, *leak)
-                    for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())
+                    for doc, text in zip(batch["doc_id"].to_pylist(), texts_of(batch["text"]))
                     for leak in index.leaks(text or "")
                 ]
                 columns = zip(*found) if found else [[]] * len(kinds)

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 from operator import add
 
 import numpy as np
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from biblioflow.config import broadcast_if_small
-from biblioflow.llm.common import stored
+from biblioflow.llm.common import stored, texts_of
 from biblioflow.llm.components import connected_components
 from biblioflow.sources.tables import read_table
 
@@ -150,7 +151,7 @@ def document_sets(documents: DataFrame) -> DataFrame:
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, keys, sketches, common, held, size = [], [], [], [], [], 0
-            for row, text in enumerate(batch["text"].to_pylist(), 1):
+            for row, text in enumerate(texts_of(batch["text"]), 1):
                 hashes = shingles(text)
                 sizes.append(len(hashes))
                 keys.append(_set_key(hashes))
@@ -186,7 +187,7 @@ def _index(documents: DataFrame, costs: tuple[np.ndarray, np.ndarray]) -> DataFr
         seen: set[int] = set()
         for batch in batches:
             found, held = [], 0
-            for text in [*batch["text"].to_pylist(), None]:
+            for text in chain(texts_of(batch["text"]), [None]):
                 hashes = shingles(text)
                 key = _set_key(hashes)
                 if len(hashes) > 2 and key not in seen:
@@ -285,7 +286,7 @@ def _verified(documents: DataFrame, distinct_sets: DataFrame, pairs: DataFrame)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(key, shingles(text)) for key, text in zip(batch["set_key"].to_pylist(), batch["text"].to_pylist())]
+            found = [(key, shingles(text)) for key, text in zip(batch["set_key"].to_pylist(), texts_of(batch["text"]))]
             found = [(key, hashes) for key, hashes in found if _set_key(hashes) == key]
             keys, elements = [key for key, _ in found], [hashes.view(np.int64) for _, hashes in found]
             yield pa.record_batch([pa.array(keys, pa.int64()), pa.array(elements, pa.list_(pa.int64()))], ["set_key", "elements"])

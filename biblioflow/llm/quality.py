@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,16 +53,12 @@ def _shape_table() -> np.ndarray:
 def shape_features(texts: list[str], table: np.ndarray) -> np.ndarray:
     """One row per text: roots of the shares of neighbouring shape pairs, then length and repetition measures."""
     out = np.zeros((len(texts), FEATURES), dtype=np.float32)
-    joined = "".join(f"{text}\n" for text in texts)
-    codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    shapes = np.where(codes < len(table), table[np.minimum(codes, len(table) - 1)], 0)
-    owner = np.repeat(np.arange(len(texts)), [len(text) + 1 for text in texts])
-    if len(shapes) > 1:
-        inside = owner[:-1] == owner[1:]
-        pair = (owner[:-1] * SHAPES + shapes[:-1]) * SHAPES + shapes[1:]
-        counts = np.bincount(pair[inside], minlength=len(texts) * SHAPES * SHAPES).reshape(len(texts), -1)
-        out[:, :-SIZE_FEATURES] = np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
     for i, text in enumerate(texts):
+        # One text at a time: these arrays take many times its own size.
+        codes = np.frombuffer(f"{text}\n".encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+        shapes = np.where(codes < len(table), table[np.minimum(codes, len(table) - 1)], 0)
+        counts = np.bincount(shapes[:-1] * SHAPES + shapes[1:], minlength=SHAPES * SHAPES)
+        out[i, :-SIZE_FEATURES] = np.sqrt(counts / max(counts.sum(), 1))
         lines = text.split("\n")
         words = text.split()
         out[i, -4] = np.log1p(len(text)) / 10
@@ -112,15 +108,21 @@ def fit_nonnegative_risk(
     return QualityModel(weights, bias, prior)
 
 
+def _parts(column: pa.Array, rows: int = 256) -> Iterator[list[str]]:
+    """The texts of an Arrow column in short lists; null counts as empty."""
+    for start in range(0, len(column), rows):
+        yield from chunks([text or "" for text in column.slice(start, rows).to_pylist()])
+
+
 def _features_of(rows: DataFrame) -> DataFrame:
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _shape_table()
         for batch in batches:
-            for part in chunks(["" if text is None else text for text in batch["text"]]):
+            for part in _parts(batch["text"]):
                 packed = shape_features(part, table).astype(np.float16)
-                yield pd.DataFrame({"features": [row.tobytes() for row in packed]})
+                yield pa.record_batch([pa.array([row.tobytes() for row in packed], pa.binary())], ["features"])
 
-    return rows.select("text").mapInPandas(extract, "features binary")
+    return rows.select("text").mapInArrow(extract, "features binary")
 
 
 def _collected(rows: DataFrame) -> np.ndarray:
@@ -159,12 +161,12 @@ def quality(model: QualityModel | None):
     if model is None:
         return lambda text: F.lit(DEFAULT_PRIOR)
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = _shape_table()
         for batch in batches:
-            parts = [model.score(shape_features(part, table)) for part in chunks([text or "" for text in batch])]
-            yield pd.Series(np.concatenate(parts) if parts else np.zeros(0), dtype="float64")
+            parts = [model.score(shape_features(part, table)) for part in _parts(batch)]
+            yield pa.array(np.concatenate([np.zeros(0), *parts]))
 
     return score
 

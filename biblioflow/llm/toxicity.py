@@ -16,12 +16,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from biblioflow.llm.common import bounded_sample, in_fold, sampled_texts
+from biblioflow.llm.common import bounded_sample, in_fold, sampled_texts, texts_of
 from biblioflow.sources.tables import read_table
 
 TOXIC_FROM = 0.7
@@ -219,7 +218,7 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, per_class: int = 20_0
     def toxic_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for batch in batches:
-            for text in batch["text"].to_pylist():
+            for text in texts_of(batch["text"]):
                 words, starts = _terms(text)
                 counts.update(words)
                 counts.update(f"{start}*" for start in starts)
@@ -233,7 +232,7 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, per_class: int = 20_0
     def clean_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for batch in batches:
-            for text in batch["text"].to_pylist():
+            for text in texts_of(batch["text"]):
                 words, starts = _terms(text)
                 counts.update(words & candidates)
                 counts.update({f"{start}*" for start in starts} & candidates)
@@ -247,7 +246,7 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, per_class: int = 20_0
         number = {term: i for i, term in enumerate(telling)}
         for batch in batches:
             held = []
-            for text in batch["text"].to_pylist():
+            for text in texts_of(batch["text"]):
                 words, starts = _terms(text)
                 held.append(sorted(number[t] for t in [*words, *(f"{s}*" for s in starts)] if t in number))
             yield pa.record_batch([pa.array(held, pa.list_(pa.int32()))], ["terms"])
@@ -263,7 +262,7 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, per_class: int = 20_0
     def near_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer, found = ToxicityScorer(lexicon), set()
         for batch in batches:
-            for text in batch["text"].to_pylist():
+            for text in texts_of(batch["text"]):
                 found.update(scorer.matches(text.lower()))
         yield pa.record_batch([pa.array(sorted(found), pa.string())], ["word"])
 
@@ -299,11 +298,12 @@ def _cover(terms: list[str], rows: list[np.ndarray], least: float) -> list[str]:
 def toxicity(lexicon: Lexicon):
     """A column function from a text to its ``score`` (0 to 1) and ``n_matches``; null counts as empty."""
 
-    @F.pandas_udf("score double, n_matches long")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("score double, n_matches long")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = ToxicityScorer(lexicon)
         for batch in batches:
-            yield pd.DataFrame([scorer.score(text or "") for text in batch], columns=["score", "n_matches"])
+            found = np.array([scorer.score(text or "") for text in texts_of(batch)]).reshape(-1, 2)
+            yield pa.StructArray.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1].astype(np.int64))], ["score", "n_matches"])
 
     return score
 

@@ -2,8 +2,10 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,6 +77,19 @@ def test_toxic_terms_misspellings_and_quotations(spark):
     assert toxicity.learn_lexicon(_frame(spark, clean), labels.limit(0)) == toxicity.Lexicon()
 
 
+def test_scoring_never_holds_a_batch_of_texts_twice():
+    model = quality.QualityModel(np.zeros(quality.FEATURES, np.float32), 0.0, 0.5)
+    texts = pa.array([_prose(i, ENGLISH, 20) + " " * 20_000 for i in range(2000)])
+    for scoring in (quality.quality(model), toxicity.toxicity(toxicity.Lexicon({"grobnik": 3.0}))):
+        tracemalloc.start()
+        try:
+            rows = sum(len(found) for found in scoring.func(iter([texts])))
+            most = tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+        assert rows == len(texts) and most < texts.nbytes
+
+
 def _by_hand(texts):
     """Component per document by comparing all pairs of sets."""
     sets = []
