@@ -253,6 +253,13 @@ def test_language_model_tells_subwords_of_a_class_apart(spark, vocabulary):
     assert chances[-1] > 0.8 and chances[:-1].min() > 0.8
 
 
+def test_rows_of_two_tasks_are_added_by_their_numbers():
+    one = np.array([1, 4]), np.array([[1.0, 2], [3, 4]]), np.array([1.0, 2])
+    other = np.array([0, 4]), np.array([[5.0, 6], [7, 8]]), np.array([3.0, 4])
+    rows, total, times = lm_scoring.added_rows(one, other)
+    assert rows.tolist() == [0, 1, 4] and total.tolist() == [[5, 6], [1, 2], [10, 12]] and times.tolist() == [3, 1, 6]
+
+
 def test_index_entries_of_any_size_connect_just_their_own_sets(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "HELD_ROWS", 5)
     holders = {1: range(100, 150), 2: range(200, 203), 3: range(300, 301), 4: range(400, 420), 5: range(500, 502)}
